@@ -101,46 +101,55 @@ def rolling_frames(df: DataFrame, keys: list[str], order: str, frames: list[Fram
         out = out.withColumns(stage1)
         helper_cols += list(stage1)
 
+        # Every distinct (running total, offset) pair becomes one lag/lead
+        # column, shared by all frames that need it.
+        shifts: dict[tuple[str, int], str] = {}
+
+        def shifted(run: str, offset: int) -> Column:
+            if offset == 0:
+                return F.col(run)
+            key = (run, offset)
+            if key not in shifts:
+                shifts[key] = f"__sh{gi}_{len(shifts)}"
+            return F.col(shifts[key])
+
+        def frame_sum(fr: Frame, v: str, kind: str) -> Column:
+            run, total = names[(v, kind)]
+            # running total at the frame's last row (clipped to the series end)
+            upper = F.coalesce(shifted(run, fr.end), F.col(total)) if fr.end >= 0 else shifted(run, fr.end)
+            # running total just before the frame's first row (0 before the series)
+            before = fr.start - 1
+            if before < 0:
+                zero = F.lit(0).cast("decimal(38,0)") if kind == "s2" else F.lit(0).cast("long")
+                lower = F.coalesce(shifted(run, before), zero)
+            else:
+                lower = shifted(run, before)
+            return upper - lower
+
         i, n = F.col(pos), F.col(size)
         stage2 = {}
         for fr in group:
             v = fr.value or value
             count = F.least(i + fr.end, n) - F.greatest(i + fr.start, F.lit(1)) + 1
-
-            def frame_sum(kind: str) -> Column:
-                run, total = names[(v, kind)]
-                run_c, total_c = F.col(run), F.col(total)
-                # running total at the frame's last row (clipped to the series end)
-                if fr.end >= 0:
-                    upper = F.coalesce(_shift(run_c, fr.end, w), total_c)
-                else:
-                    upper = _shift(run_c, fr.end, w)
-                # running total just before the frame's first row (0 before the series)
-                before = fr.start - 1
-                if before < 0:
-                    zero = F.lit(0).cast("decimal(38,0)") if kind == "s2" else F.lit(0).cast("long")
-                    lower = F.coalesce(_shift(run_c, before, w), zero)
-                else:
-                    lower = _shift(run_c, before, w)
-                return upper - lower
-
             if fr.kind == "sum":
-                expr = frame_sum("s1")
+                expr = frame_sum(fr, v, "s1")
             elif fr.kind == "mean":
-                expr = frame_sum("s1").cast("double") / count.cast("double")
+                expr = F.try_divide(frame_sum(fr, v, "s1").cast("double"), count.cast("double"))
             elif fr.kind == "positive":
-                expr = frame_sum("sp")
+                expr = frame_sum(fr, v, "sp")
             elif fr.kind == "count":
                 expr = count
             else:
-                s1 = frame_sum("s1").cast("decimal(38,0)")
-                s2 = frame_sum("s2")
+                s1 = frame_sum(fr, v, "s1").cast("decimal(38,0)")
+                s2 = frame_sum(fr, v, "s2")
                 nd = count.cast("decimal(38,0)")
                 numer = (nd * s2 - s1 * s1).cast("double")
-                var = numer / (count.cast("double") * (count - 1).cast("double"))
+                var = F.try_divide(numer, count.cast("double") * (count - 1).cast("double"))
                 expr = F.when(count > 1, F.sqrt(F.greatest(var, F.lit(0.0))))
             stage2[fr.name] = F.when(count > 0, expr)
-        out = out.withColumns(stage2)
+        stage_shift = {name: _shift(F.col(run), off, w) for (run, off), name in shifts.items()}
+        out = out.withColumns(stage_shift).withColumns(stage2)
+        helper_cols += list(stage_shift)
     return out.drop(*helper_cols)
 
 
