@@ -110,11 +110,6 @@ def _merge_ranges(spark: SparkSession, table: str, fresh: DataFrame, merge, part
     return merged
 
 
-def _latest_by_range(rows: DataFrame) -> DataFrame:
-    cols = [c for c in rows.columns if c != "key_range"]
-    return latest_request_versions(rows.select(*cols)).withColumn("key_range", key_range(F.col("unique_key")))
-
-
 def upsert_stream(stream: DataFrame, table: str, checkpoint: str, width: int = DEFAULT_KEY_RANGE,
                   available_now: bool = True):
     """Merge each batch into a table holding the current version of every
@@ -123,7 +118,8 @@ def upsert_stream(stream: DataFrame, table: str, checkpoint: str, width: int = D
 
     def write(batch: DataFrame, batch_id: int):
         fresh = batch.withColumn("key_range", key_range(F.col("unique_key"), width))
-        _merge_ranges(spark, table, fresh, _latest_by_range)
+        # the range column is a function of the id, so it rides along unchanged
+        _merge_ranges(spark, table, fresh, latest_request_versions)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _run(writer, available_now)
