@@ -66,6 +66,14 @@ def rolling_frames(df: DataFrame, keys: list[str], order: str, frames: list[Fram
         groups.setdefault(fr.within, []).append(fr)
 
     out = df
+    if keys:
+        # Spread the series over the session's shuffle partitions by key
+        # range. A short key list (a few dozen agencies) is otherwise read
+        # through one coalesced partition, and every window of every series
+        # runs in one task; a fixed-count range exchange is neither coalesced
+        # nor dropped as redundant, and it satisfies the windows' clustering.
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        out = out.repartitionByRange(n, *keys)
     helper_cols: list[str] = []
     for gi, (within, group) in enumerate(groups.items()):
         parts = list(keys) + list(within)
