@@ -55,7 +55,7 @@ class ModelStore:
             name, lifecycle.training_frame(self.features(spec), spec)))
 
     def has_model(self, spec: ModelSpec) -> bool:
-        return path_exists(self.project.spark, os.path.join(lifecycle.model_path(self.models_dir, spec), "metadata"))
+        return path_exists(self.project.spark, os.path.join(lifecycle.model_path(self.models_dir, spec), "trees", "meta"))
 
     def train(self, spec: ModelSpec, run_id: str, now: datetime | None = None) -> DataFrame | None:
         return lifecycle.train_and_log(self.project.spark, self.training_frame(spec), spec, self.models_dir,
@@ -65,7 +65,7 @@ class ModelStore:
         """The saved model, trained and logged first when none is saved yet."""
         if not self.has_model(spec):
             self.train(spec, new_run_id())
-        return lifecycle.load_model(self.models_dir, spec)
+        return lifecycle.load_model(self.project.spark, self.models_dir, spec)
 
     def validate(self, spec: ModelSpec, run_id: str, now: datetime | None = None) -> DataFrame | None:
         self.ensure_model(spec)

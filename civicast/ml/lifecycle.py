@@ -1,7 +1,8 @@
 """Train, log, validate, score and explain a next-day forecaster with MLlib.
 
-Training is one distributed `GBTRegressor` fit over all keys at once, with a
-sequential holdout that drives early stopping. Logs are Parquet tables
+Training is one boosted-tree regressor over all keys at once (MLlib trees
+fitted round by round, see `civicast.ml.boosting`), with a sequential holdout
+that drives early stopping. Logs are Parquet tables
 partitioned by model id: a run computes its row first and then overwrites
 only its own model id's partition, so reruns leave one row per id and other
 ids are untouched.
@@ -15,11 +16,11 @@ from datetime import datetime, timezone
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from civicast.ml.boosting import BoostedTrees, BoostParams, fit_boosted
 from civicast.ml.spec import ModelSpec
 from civicast.sources.tables import replace_by_key, schema_of
 
@@ -76,42 +77,83 @@ def feature_columns(frame: DataFrame, spec: ModelSpec) -> list[str]:
 
 # pipeline ------------------------------------------------------------------------
 
-def build_pipeline(frame: DataFrame, spec: ModelSpec, seed: int = 7) -> Pipeline:
-    """String features indexed (unseen values kept), all features assembled,
-    one boosted-tree regressor with the spec's budget and early stopping."""
+def build_preparation(frame: DataFrame, spec: ModelSpec) -> Pipeline:
+    """String features indexed (unseen values kept) and all features
+    assembled into one vector column."""
     feats = feature_columns(frame, spec)
     strings = [c for c in feats if isinstance(frame.schema[c].dataType, StringType)]
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep") for c in strings]
     assembled = [f"{c}__idx" if c in strings else c for c in feats]
-    p = spec.parameters
-    gbt = GBTRegressor(
-        featuresCol="__features", labelCol=spec.label, predictionCol=spec.outcome_field,
-        maxIter=int(p.get("max_iterations", 50)), maxDepth=int(p.get("max_tree_depth", 6)),
-        stepSize=float(p.get("learn_rate", 0.1)), subsamplingRate=float(p.get("subsample", 0.8)),
-        minInstancesPerNode=int(p.get("min_tree_child_weight", 1)), minInfoGain=float(p.get("min_split_loss", 0.0)),
-        featureSubsetStrategy="all", lossType="squared", maxBins=256, seed=seed,
-        validationIndicatorCol="is_holdout" if p.get("early_stop", True) else None,
-        validationTol=float(p.get("min_rel_progress", 0.001)))
     return Pipeline(stages=[*indexers, VectorAssembler(inputCols=assembled, outputCol="__features",
-                                                       handleInvalid="keep"), gbt])
+                                                       handleInvalid="keep")])
+
+
+def _column_fraction(p: dict) -> str:
+    """Per-node feature fraction: the product of the per-tree, per-level and
+    per-node column sampling rates (MLlib samples columns per node only)."""
+    frac = 1.0
+    for k in ("colsample_bytree", "colsample_bylevel", "colsample_bynode"):
+        frac *= float(p.get(k, 1.0))
+    return "all" if frac >= 1.0 else repr(round(frac, 6))
+
+
+def boost_params(spec: ModelSpec, seed: int = 7) -> BoostParams:
+    """The spec's parameters in the booster's terms (maxBins above the number
+    of agencies and holiday names)."""
+    p = spec.parameters
+    return BoostParams(
+        max_iterations=int(p.get("max_iterations", 50)), learning_rate=float(p.get("learn_rate", 0.1)),
+        max_depth=int(p.get("max_tree_depth", 6)), min_instances=int(p.get("min_tree_child_weight", 1)),
+        min_info_gain=float(p.get("min_split_loss", 0.0)), subsample=float(p.get("subsample", 0.8)),
+        feature_fraction=_column_fraction(p), tolerance=float(p.get("min_rel_progress", 0.001)),
+        early_stop=bool(p.get("early_stop", True)), max_bins=256, seed=seed)
+
+
+class ForecastModel:
+    """Feature preparation plus boosted trees; `transform` adds the spec's
+    `predicted_<label>` column."""
+
+    def __init__(self, prep: PipelineModel, boosted: BoostedTrees, curve: list[dict] | None = None):
+        self.prep, self.boosted, self.curve = prep, boosted, curve or []
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        return self.boosted.transform(self.prep.transform(df)).drop(self.boosted.features_col)
+
+    def iteration_count(self) -> int:
+        return len(self.boosted.trees)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.prep.write().overwrite().save(os.path.join(path, "prep"))
+        self.boosted.save(spark, os.path.join(path, "trees"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ForecastModel":
+        return cls(PipelineModel.load(os.path.join(path, "prep")), BoostedTrees.load(spark, os.path.join(path, "trees")))
 
 
 def model_path(models_dir: str, spec: ModelSpec) -> str:
     return os.path.join(models_dir, spec.model_id)
 
 
-def fit(frame: DataFrame, spec: ModelSpec) -> PipelineModel:
-    """Fit the pipeline: non-holdout rows train, holdout rows stop early."""
-    data = frame.withColumn(spec.label, F.col(spec.label).cast("double"))
-    return build_pipeline(data, spec).fit(data)
+def fit(frame: DataFrame, spec: ModelSpec, seed: int = 7) -> ForecastModel:
+    """Fit the model: non-holdout rows train, holdout rows stop early."""
+    # A fixed row order and partitioning make the row subsampling, and so
+    # the fitted trees, repeatable for the same data and seed.
+    keys = [c for c in spec.keys if c in frame.columns]
+    n = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    data = (frame.withColumn(spec.label, F.col(spec.label).cast("double"))
+            .repartitionByRange(n, *keys).sortWithinPartitions(*keys))
+    prep = build_preparation(data, spec).fit(data)
+    boosted, curve = fit_boosted(prep.transform(data), "__features", spec.label, "is_holdout",
+                                 boost_params(spec, seed), prediction_col=spec.outcome_field)
+    return ForecastModel(prep, boosted, curve)
 
 
-def training_curve(model: PipelineModel, frame: DataFrame, spec: ModelSpec) -> list[dict]:
+def training_curve(model: ForecastModel, frame: DataFrame, spec: ModelSpec) -> list[dict]:
     """Mean squared error after each kept iteration on training and holdout rows."""
-    gbt = model.stages[-1]
-    prep = PipelineModel(model.stages[:-1]).transform(frame.withColumn(spec.label, F.col(spec.label).cast("double")))
-    train = gbt.evaluateEachIteration(prep.where(~F.col("is_holdout")), "squared")
-    hold = gbt.evaluateEachIteration(prep.where(F.col("is_holdout")), "squared")
+    prep = model.prep.transform(frame.withColumn(spec.label, F.col(spec.label).cast("double")))
+    train = model.boosted.loss_per_iteration(prep.where(~F.col("is_holdout")), spec.label)
+    hold = model.boosted.loss_per_iteration(prep.where(F.col("is_holdout")), spec.label)
     return [{"iteration": i + 1, "training_loss": float(a), "holdout_loss": float(b)}
             for i, (a, b) in enumerate(zip(train, hold))]
 
@@ -133,16 +175,15 @@ def train_and_log(spark: SparkSession, frame: DataFrame, spec: ModelSpec, models
     if not spec.include_in_run:
         return None
     model = fit(frame, spec)
-    curve = training_curve(model, frame, spec)
-    model.write().overwrite().save(model_path(models_dir, spec))
-    row = training_log_row(spark, spec, run_id, curve, now or utc_now())
+    model.save(spark, model_path(models_dir, spec))
+    row = training_log_row(spark, spec, run_id, model.curve, now or utc_now())
     return replace_by_key(row, log_path, "model_id", TRAIN_LOG_SCHEMA).where(F.col("model_id") == spec.model_id)
 
 
-def load_model(models_dir: str, spec: ModelSpec) -> PipelineModel:
+def load_model(spark: SparkSession, models_dir: str, spec: ModelSpec) -> ForecastModel:
     path = model_path(models_dir, spec)
     try:
-        return PipelineModel.load(path)
+        return ForecastModel.load(spark, path)
     except Exception as exc:
         raise FileNotFoundError(f"no saved model for {spec.model_id} at {path}") from exc
 
@@ -181,7 +222,7 @@ def validate_and_log(spark: SparkSession, frame: DataFrame, spec: ModelSpec, mod
     validation log row. None when the spec is not included in runs."""
     if not spec.include_in_run:
         return None
-    model = load_model(models_dir, spec)
+    model = load_model(spark, models_dir, spec)
     holdout = frame.where(F.col("is_holdout")).withColumn(spec.label, F.col(spec.label).cast("double"))
     metrics = regression_metrics(model.transform(holdout), spec.label, spec.outcome_field)
     metric_cols = metrics.columns
@@ -204,7 +245,7 @@ def scoring_rows(features: DataFrame, spec: ModelSpec) -> DataFrame:
     return features.where(F.col("asof_date") >= F.lit(f"{spec.predict_min_year}-01-01").cast("date"))
 
 
-def predict(model: PipelineModel, rows: DataFrame, spec: ModelSpec, run_id: str,
+def predict(model: ForecastModel, rows: DataFrame, spec: ModelSpec, run_id: str,
             now: datetime | None = None) -> DataFrame:
     """Id fields, the prediction as `predicted_<label>`, the model's identity
     and one scoring time shared by every row."""
@@ -223,11 +264,11 @@ def predict(model: PipelineModel, rows: DataFrame, spec: ModelSpec, run_id: str,
 
 # explanation -------------------------------------------------------------------------
 
-def feature_importance(spark: SparkSession, model: PipelineModel, frame: DataFrame, spec: ModelSpec) -> DataFrame:
+def feature_importance(spark: SparkSession, model: ForecastModel, frame: DataFrame, spec: ModelSpec) -> DataFrame:
     """Impurity-based global importance per input feature, ranked (ties to the
     smaller name)."""
     feats = feature_columns(frame, spec)
-    imp = model.stages[-1].featureImportances.toArray().tolist()
+    imp = model.boosted.feature_importances(len(feats))
     rows = [(f, float(imp[i]) if i < len(imp) else 0.0) for i, f in enumerate(feats)]
     df = spark.createDataFrame(rows, "feature string, importance double")
     w = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())

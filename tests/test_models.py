@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from civicast.jobs import models
 from civicast.jobs.project import Project
 from civicast.ml import lifecycle
-from civicast.ml.spec import AGENCY_NEXT_DAY, ModelSpec, select_specs
+from civicast.ml.spec import AGENCY_NEXT_DAY, CITYWIDE_NEXT_DAY, ModelSpec, select_specs
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +34,7 @@ def test_training_frame_holdout_is_latest_fifth(spark, medium_dir):
 
 def test_training_log_row(trained):
     assert len(trained) == 1
+    assert trained[0].iteration_count > 2  # every tree is shrunk, so boosting runs several rounds
     r = trained[0]
     assert r.model_id == "agency_next_day_requests_gbt_v1_0"
     assert json.loads(r.label_columns) == ["requests_next_1day"]
@@ -43,11 +44,12 @@ def test_training_log_row(trained):
     assert json.loads(r.parameters)["max_iterations"] == 50
 
 
-def test_model_beats_training_mean(spark, medium_dir, trained):
+@pytest.mark.parametrize("spec", [AGENCY_NEXT_DAY, CITYWIDE_NEXT_DAY], ids=lambda s: s.dataset)
+def test_model_beats_training_mean(spark, medium_dir, trained, spec):
     store = models.ModelStore(Project(spark, medium_dir))
-    frame = store.training_frame(AGENCY_NEXT_DAY)
+    frame = store.training_frame(spec)
     mean = frame.where(~F.col("is_holdout")).agg(F.avg("requests_next_1day")).first()[0]
-    model = store.ensure_model(AGENCY_NEXT_DAY)
+    model = store.ensure_model(spec)
     hold = frame.where("is_holdout").withColumn("requests_next_1day", F.col("requests_next_1day").cast("double"))
     scored = model.transform(hold)
     mse_model = scored.agg(F.avg((F.col("predicted_requests_next_1day") - F.col("requests_next_1day")) ** 2)).first()[0]
@@ -81,7 +83,13 @@ def test_predictions_and_curve(spark, medium_dir, trained):
     assert preds.count() == n_rows
     assert preds.select("model_run_id", "predicted_at").distinct().count() == 1
     curve = models.model_training_curve(spark, medium_dir).collect()
-    assert len(curve) == trained[0].iteration_count
+    logged = models.stored_log(spark, medium_dir, "train").where(
+        "model_id = 'agency_next_day_requests_gbt_v1_0'").first()
+    info = json.loads(logged.training_info)
+    assert len(curve) == logged.iteration_count == len(info)
+    for c, i in zip(sorted(curve, key=lambda r: r.iteration), info):
+        assert c.iteration == i["iteration"]
+        assert c.training_loss == pytest.approx(i["training_loss"]) and c.holdout_loss == pytest.approx(i["holdout_loss"])
     imp = models.model_feature_importance(spark, medium_dir).collect()
     assert abs(sum(r.importance for r in imp) - 1) < 1e-9
     assert sorted(r["rank"] for r in imp) == list(range(1, len(imp) + 1))
