@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from civicast.jobs.project import Project
@@ -42,8 +45,9 @@ def build_datasets(spark: SparkSession, data_dir: str, generator=insights.offlin
     table("agency_monthly_metrics", rollups.agency_monthly_metrics(agency))
     view("agency_daily_forecast_report",
          forecast.agency_daily_forecast_report(p.source("agency_daily_predictions"), agency))
+    calls = os.path.join(p.out_dir, "monthly_insights_calls", uuid.uuid4().hex)
     table("monthly_insights", insights.generate_insights(insights.monthly_insight_payloads(monthly),
-                                                         utc_now(), generator))
+                                                         utc_now(), generator, calls_dir=calls))
     sizes = [(name, kind, df.count()) for name, kind, df in built]
     report = spark.createDataFrame(sizes, "dataset string, kind string, row_count bigint")
     test = check_not_null(p.requests(), "unique_key") if run_tests else None

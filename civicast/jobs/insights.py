@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from civicast.jobs.project import Project
@@ -24,5 +27,6 @@ def monthly_insights(spark: SparkSession, data_dir: str, generator=insights.offl
     Later reads use the stored rows, so the generator is called once per
     month and run."""
     p = Project(spark, data_dir)
-    generated = insights.generate_insights(_payloads(p), utc_now(), generator)
+    calls = os.path.join(p.out_dir, "monthly_insights_calls", uuid.uuid4().hex)
+    generated = insights.generate_insights(_payloads(p), utc_now(), generator, calls_dir=calls)
     return p.store("monthly_insights", generated)

@@ -10,6 +10,7 @@ reads never call the generator again.
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Callable
 from datetime import datetime
 
@@ -69,18 +70,47 @@ def offline_generator(prompt: str) -> dict:
             "note": "generated offline from the metrics by a fixed template, not by a language model"}
 
 
-def _generate_batches(generator: Generator, generated_at: datetime):
+def _generate_batches(generator: Generator, generated_at: datetime, calls_dir: str | None):
     def run(batches):
+        fs = base = None
+        if calls_dir:
+            from pyarrow import fs as pafs
+            fs, base = pafs.FileSystem.from_uri(calls_dir)
+            fs.create_dir(base, recursive=True)
+
+        def recorded(insight_id: str):
+            if fs is None:
+                return None
+            path = f"{base}/{insight_id}.json"
+            if fs.get_file_info(path).type.name == "NotFound":
+                return None
+            with fs.open_input_stream(path) as fh:
+                return json.loads(fh.read().decode("utf-8"))
+
+        def record(insight_id: str, result: dict):
+            if fs is None:
+                return
+            tmp = f"{base}/.{insight_id}.{os.getpid()}.tmp"
+            with fs.open_output_stream(tmp) as fh:
+                fh.write(json.dumps(result).encode("utf-8"))
+            fs.move(tmp, f"{base}/{insight_id}.json")
+
         for pdf in batches:
             summaries, responses = [], []
-            for prompt in pdf["prompt_text"]:
-                try:
-                    resp = generator(prompt)
-                    summaries.append(resp.get("text"))
-                    responses.append(json.dumps(resp, sort_keys=True, default=str))
-                except Exception as exc:  # reported in the row, the job goes on
-                    summaries.append(None)
-                    responses.append(json.dumps({"error": f"{type(exc).__name__}: {exc}"}))
+            for insight_id, prompt in zip(pdf["insight_id"], pdf["prompt_text"]):
+                # a retried task finds the months it already generated
+                result = recorded(insight_id)
+                if result is None:
+                    try:
+                        resp = generator(prompt)
+                        result = {"summary": resp.get("text"),
+                                  "response": json.dumps(resp, sort_keys=True, default=str)}
+                    except Exception as exc:  # reported in the row, the job goes on
+                        result = {"summary": None,
+                                  "response": json.dumps({"error": f"{type(exc).__name__}: {exc}"})}
+                    record(insight_id, result)
+                summaries.append(result["summary"])
+                responses.append(result["response"])
             yield pd.DataFrame({
                 "insight_id": pdf["insight_id"], "asof_month_date": pdf["asof_month_date"],
                 "generated_at": pd.Series([generated_at] * len(pdf), dtype="object"),
@@ -90,11 +120,14 @@ def _generate_batches(generator: Generator, generated_at: datetime):
 
 
 def generate_insights(payloads: DataFrame, generated_at: datetime, generator: Generator = offline_generator,
-                      rows_per_task: int = 64) -> DataFrame:
+                      rows_per_task: int = 64, calls_dir: str | None = None) -> DataFrame:
     """One generator call per payload row; `generated_at` is the run's time.
 
     Rows are spread over partitions of at most `rows_per_task` months so a
-    slow generator is parallel and a retried task redoes little."""
+    slow generator is parallel and a retried task redoes little. With
+    `calls_dir` (a folder every executor can reach, one per run), each
+    month's result is recorded there as it is made, and a retried task reuses
+    it instead of calling the generator again."""
     n_parts = max(1, -(-payloads.count() // rows_per_task))
     spread = payloads.select("insight_id", "asof_month_date", "prompt_text").repartition(n_parts, "insight_id")
-    return spread.mapInPandas(_generate_batches(generator, generated_at), INSIGHT_SCHEMA)
+    return spread.mapInPandas(_generate_batches(generator, generated_at, calls_dir), INSIGHT_SCHEMA)

@@ -46,3 +46,21 @@ def test_generator_failure_is_reported_in_row(spark, small_dir):
     rows = insights.generate_insights(payloads, dt.datetime(2024, 1, 1), broken).collect()
     assert rows and all(r.insight_summary is None for r in rows)
     assert all("service unavailable" in json.loads(r.full_response)["error"] for r in rows)
+
+
+def test_generator_called_once_per_month_even_when_rerun(spark, small_dir, tmp_path):
+    import datetime as dt
+    from civicast.plans.rollups import citywide_monthly_metrics
+
+    payloads = insights.monthly_insight_payloads(citywide_monthly_metrics(Project(spark, small_dir).agency_daily()))
+    calls = str(tmp_path / "calls")
+    first = {r.insight_id: r.insight_summary for r in
+             insights.generate_insights(payloads, dt.datetime(2024, 1, 1), calls_dir=calls).collect()}
+
+    def must_not_run(prompt):
+        raise AssertionError("generator called twice for one month")
+
+    # evaluating the plan again, as a retried task would, reuses the recorded results
+    again = {r.insight_id: r.insight_summary for r in
+             insights.generate_insights(payloads, dt.datetime(2024, 1, 1), must_not_run, calls_dir=calls).collect()}
+    assert again == first and all(v is not None for v in again.values())
