@@ -17,7 +17,7 @@ def build_datasets(spark: SparkSession, data_dir: str, generator=insights.offlin
                    run_tests: bool = True) -> tuple[DataFrame, DataFrame | None]:
     """Build the views and tables, each stored table computed once and reused
     by the datasets after it. Returns (dataset sizes, data test result)."""
-    p = Project(spark, data_dir, store_panels=True)
+    p = Project(spark, data_dir, reuse=False)
     built: list[tuple[str, str, DataFrame]] = []
 
     def view(name: str, df: DataFrame):

@@ -44,20 +44,17 @@ def calendar_holiday_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def citywide_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored citywide daily series with rolling features."""
-    p = Project(spark, data_dir)
-    return p.store("citywide_daily_metrics", p.citywide_daily())
+    return Project(spark, data_dir).citywide_daily()
 
 
 def agency_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored per-agency daily series with rolling features."""
-    p = Project(spark, data_dir)
-    return p.store("agency_daily_metrics", p.agency_daily())
+    return Project(spark, data_dir).agency_daily()
 
 
 def complaint_type_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored per-agency, per-complaint-slug daily series."""
-    p = Project(spark, data_dir)
-    return p.store("complaint_type_daily_metrics", p.complaint_daily())
+    return Project(spark, data_dir).complaint_daily()
 
 
 def citywide_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,9 +50,9 @@ class ModelStore:
     def training_frame(self, spec: ModelSpec) -> DataFrame:
         """The spec's training frame, stored once per build: fitting makes many
         passes over it and the curve, validation and importance reread it."""
-        name = f"training_frame_{spec.model_id}"
-        return self.project._once(name, lambda: self.project.store(
-            name, lifecycle.training_frame(self.features(spec), spec)))
+        return self.project.stored_once(f"training_frame_{spec.model_id}",
+                                        lambda: lifecycle.training_frame(self.features(spec), spec),
+                                        ("service_requests", "holidays"))
 
     def has_model(self, spec: ModelSpec) -> bool:
         return path_exists(self.project.spark, os.path.join(lifecycle.model_path(self.models_dir, spec), "trees", "meta"))

@@ -28,15 +28,38 @@ def output_dir(spark: SparkSession, data_dir: str) -> str:
     return os.path.join(warehouse_dir(spark), f"{re.sub(r'[^A-Za-z0-9_.-]', '_', base)}-{digest}")
 
 
+# Stored intermediates of this process: (application, table path) -> the
+# input signature they were built from. A table is reused only while its
+# inputs are unchanged.
+_BUILT: dict[tuple[str, str], tuple] = {}
+
+
+def input_signature(spark: SparkSession, paths: list[str]) -> tuple:
+    """Size and modification time of each input path (files or folders)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for p in paths:
+        hp = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hp.getFileSystem(conf)
+        if not fs.exists(hp):
+            out.append((p, None))
+            continue
+        status = fs.getFileStatus(hp)
+        out.append((p, fs.getContentSummary(hp).getLength(), status.getModificationTime()))
+    return tuple(out)
+
+
 class Project:
     """Raw inputs, staging views and stored intermediates of one build."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                 store_panels: bool = False):
+    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None, reuse: bool = True):
+        """`reuse=False` rebuilds every stored intermediate once in this build
+        instead of reusing tables built earlier in the process."""
         self.spark = spark
         self.data_dir = data_dir
         self.out_dir = out_dir or output_dir(spark, data_dir)
-        self.store_panels = store_panels
+        self.reuse = reuse
         self._memo: dict[str, DataFrame] = {}
 
     # raw tables -------------------------------------------------------
@@ -74,16 +97,32 @@ class Project:
             staging.zip_census_passthrough(self.source("zip_census")), "zip_census_passthrough"))
 
     # stored intermediates ---------------------------------------------
+    def stored_once(self, name: str, build, inputs: tuple[str, ...]) -> DataFrame:
+        """The stored table `name`, built and written only when it was not
+        built in this process from the same raw inputs (same sizes and times)."""
+        def make():
+            from civicast.sources.tables import table_path
+            sig = input_signature(self.spark, [table_path(self.data_dir, i) for i in inputs])
+            key = (self.spark.sparkContext.applicationId, self.path(name))
+            if self.reuse and _BUILT.get(key) == sig:
+                from civicast.sources.tables import path_exists
+                if path_exists(self.spark, os.path.join(self.path(name), "_SUCCESS")):
+                    return self.spark.read.parquet(self.path(name))
+            out = self.store(name, build())
+            _BUILT[key] = sig
+            return out
+        return self._once(name, make)
+
     def calendar(self) -> DataFrame:
         """The daily holiday calendar, stored: it is read by every panel, both
         for its bounds and as the broadcast side of the calendar join."""
-        return self._once("calendar_holiday_days", lambda: self.store(
-            "calendar_holiday_days", cal_plan.calendar_holiday_days(self.requests(), self.us_holidays())))
+        return self.stored_once("calendar_holiday_days", lambda: cal_plan.calendar_holiday_days(
+            self.requests(), self.us_holidays()), ("service_requests", "holidays"))
 
     def _panel(self, name: str, build) -> DataFrame:
-        if self.store_panels:
-            return self._once(name, lambda: self.store(name, build(self.clean(), self.calendar())))
-        return self._once(name, lambda: build(self.clean(), self.calendar()))
+        """A daily panel, stored once and reused by every dataset that reads it."""
+        return self.stored_once(name, lambda: build(self.clean(), self.calendar()),
+                                ("service_requests", "holidays"))
 
     def citywide_daily(self) -> DataFrame:
         return self._panel("citywide_daily_metrics", daily.citywide_daily_metrics)
