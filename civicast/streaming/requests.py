@@ -95,8 +95,13 @@ def _merge_ranges(spark: SparkSession, table: str, fresh: DataFrame, merge, part
     shared checkpoint folder) before they overwrite their partitions, since
     they were computed from those same files."""
     if path_exists(spark, table):
-        touched = fresh.select(partition).distinct()
-        old = spark.read.parquet(table).join(F.broadcast(touched), partition, "left_semi")
+        # The ids of the touched ranges (a handful per batch) become a literal
+        # filter on the partition column, so only those ranges are read.
+        ids = [r[0] for r in fresh.select(partition).distinct().collect()]
+        wanted = F.col(partition).isin([i for i in ids if i is not None])
+        if None in ids:
+            wanted = wanted | F.col(partition).isNull()
+        old = spark.read.parquet(table).where(wanted)
         rows = old.unionByName(fresh)
     else:
         rows = fresh
