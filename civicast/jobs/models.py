@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from civicast.jobs.project import Project
 from civicast.ml import lifecycle
-from civicast.ml.spec import AGENCY_NEXT_DAY, CITYWIDE_NEXT_DAY, REFERENCE_SPECS, ModelSpec, select_specs
+from civicast.ml.spec import AGENCY_NEXT_DAY, CITYWIDE_NEXT_DAY, DEFAULT_SPECS, ModelSpec, select_specs
 from civicast.plans import daily
 from civicast.sources.tables import path_exists, read_log
 
@@ -138,7 +138,7 @@ def model_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model_id string, iteration bigint, training_loss double, holdout_loss double")
 
 
-def run_models(spark: SparkSession, data_dir: str, specs=REFERENCE_SPECS, name: str | None = None,
+def run_models(spark: SparkSession, data_dir: str, specs=DEFAULT_SPECS, name: str | None = None,
                lifecycle_filter: str | None = None, steps=STEPS, now: datetime | None = None) -> DataFrame:
     """Train, validate and score every selected spec in that order under one
     run id; one status row per spec and wanted step."""
@@ -163,7 +163,7 @@ def run_models(spark: SparkSession, data_dir: str, specs=REFERENCE_SPECS, name:
 
 
 def run_model_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model suite over the reference spec with every step."""
+    """The model suite over the default spec (the per-agency forecaster) with every step."""
     return run_models(spark, data_dir)
 
 
