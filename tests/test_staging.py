@@ -17,7 +17,8 @@ HOLIDAY_SCHEMA = schema_of(
 
 
 def req(spark, rows):
-    """Request rows from (key, created, closed, agency, complaint_type) tuples."""
+    """Request rows from (key, created, closed, agency, complaint_type) tuples;
+    every request in these tests is made up for the test."""
     full = [(k, c, cl, a, t, None, None, None, None, None, None, None, None, None, None, None)
             for k, c, cl, a, t in rows]
     return spark.createDataFrame(full, REQUEST_SCHEMA)
