@@ -119,16 +119,22 @@ class Project:
         return self.stored_once("calendar_holiday_days", lambda: cal_plan.calendar_holiday_days(
             self.requests(), self.us_holidays()), ("service_requests", "holidays"))
 
-    def _panel(self, name: str, build) -> DataFrame:
-        """A daily panel, stored once and reused by every dataset that reads it."""
-        return self.stored_once(name, lambda: build(self.clean(), self.calendar()),
-                                ("service_requests", "holidays"))
+    def _panel(self, name: str, build, keys: tuple[str, ...] = ()) -> DataFrame:
+        """A daily panel, stored once and reused by every dataset that reads it.
+
+        Rows are written sorted by key and date inside each file, so the
+        Parquet row groups carry tight date ranges and date filters of the
+        readers (training years, scoring years) skip the rest."""
+        return self.stored_once(
+            name, lambda: build(self.clean(), self.calendar()).sortWithinPartitions(*keys, "asof_date"),
+            ("service_requests", "holidays"))
 
     def citywide_daily(self) -> DataFrame:
         return self._panel("citywide_daily_metrics", daily.citywide_daily_metrics)
 
     def agency_daily(self) -> DataFrame:
-        return self._panel("agency_daily_metrics", daily.agency_daily_metrics)
+        return self._panel("agency_daily_metrics", daily.agency_daily_metrics, ("agency_code",))
 
     def complaint_daily(self) -> DataFrame:
-        return self._panel("complaint_type_daily_metrics", daily.complaint_type_daily_metrics)
+        return self._panel("complaint_type_daily_metrics", daily.complaint_type_daily_metrics,
+                           ("agency_code", "complaint_type_normalized"))
