@@ -33,10 +33,6 @@ VALIDATE_LOG_SCHEMA = schema_of(
     "model_run_id string, model_name string, model_version string, model_id string, model_type string, "
     "metrics string, evaluated_at timestamp")
 
-PREDICTION_SCHEMA_COLUMNS = ["model_run_id", "model_name", "model_version", "model_id", "model_type",
-                             "predicted_at"]
-
-
 def utc_now() -> datetime:
     return datetime.now(timezone.utc)
 
