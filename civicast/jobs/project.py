@@ -119,15 +119,16 @@ class Project:
         return self.stored_once("calendar_holiday_days", lambda: cal_plan.calendar_holiday_days(
             self.requests(), self.us_holidays()), ("service_requests", "holidays"))
 
-    def _panel(self, name: str, build, keys: tuple[str, ...] = ()) -> DataFrame:
+    def _panel(self, name: str, build, keys: tuple[str, ...] = (), sort: bool = True) -> DataFrame:
         """A daily panel, stored once and reused by every dataset that reads it.
 
         Rows are written sorted by key and date inside each file, so the
         Parquet row groups carry tight date ranges and date filters of the
         readers (training years, scoring years) skip the rest."""
-        return self.stored_once(
-            name, lambda: build(self.clean(), self.calendar()).sortWithinPartitions(*keys, "asof_date"),
-            ("service_requests", "holidays"))
+        def make() -> DataFrame:
+            panel = build(self.clean(), self.calendar())
+            return panel.sortWithinPartitions(*keys, "asof_date") if sort else panel
+        return self.stored_once(name, make, ("service_requests", "holidays"))
 
     def citywide_daily(self) -> DataFrame:
         return self._panel("citywide_daily_metrics", daily.citywide_daily_metrics)
@@ -136,5 +137,5 @@ class Project:
         return self._panel("agency_daily_metrics", daily.agency_daily_metrics, ("agency_code",))
 
     def complaint_daily(self) -> DataFrame:
-        return self._panel("complaint_type_daily_metrics", daily.complaint_type_daily_metrics,
-                           ("agency_code", "complaint_type_normalized"))
+        # read whole by the weekly rollup, so it is stored as the windows leave it
+        return self._panel("complaint_type_daily_metrics", daily.complaint_type_daily_metrics, sort=False)
