@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from civicast.functions.dates import utc_date
 from civicast.plans.analytics import latest_request_versions
 from civicast.plans.staging import clean_service_requests
+from civicast.session import checkpoint_dir
 from civicast.sources.tables import REQUEST_SCHEMA, path_exists
 
 # Requests per key range of the per-request state tables. Request ids rise
@@ -105,6 +106,7 @@ def _merge_ranges(spark: SparkSession, table: str, fresh: DataFrame, merge, part
         rows = old.unionByName(fresh)
     else:
         rows = fresh
+    checkpoint_dir(spark)
     merged = merge(rows).checkpoint(eager=True)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
