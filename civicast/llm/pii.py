@@ -49,10 +49,12 @@ _AT = rf"{_OPEN}(?:at|@){_CLOSE}|\s{{1,3}}@\s{{0,3}}|@\s{{1,3}}"
 _DOT = rf"{_OPEN}(?:dot|\.){_CLOSE}|\s{{1,3}}dot\s{{1,3}}"
 _USER = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}"
 _HOST = r"[A-Za-z0-9-]{1,63}"
-# A bare " at " is part of an address only if a spelled-out dot follows it.
+# A bare " at " is part of an address only if a spelled-out dot and one of these
+# domains follow it: "sat at the dot of" is none.
+_COMMON = "(?:com|org|net|edu|gov|info|io|co|us|uk|de|fr|es)"
 _DISGUISED = re.compile(
     rf"{_USER}(?:(?:{_DOT})[A-Za-z0-9._%+-]{{1,64}}){{0,3}}"
-    rf"(?:(?:{_AT}){_HOST}(?:(?:{_DOT}|\.){_HOST})+|(?:\s{{1,3}}at\s{{1,3}}|@){_HOST}(?:(?:{_DOT}){_HOST})+)",
+    rf"(?:(?:{_AT}){_HOST}(?:(?:{_DOT}|\.){_HOST})+|(?:\s{{1,3}}at\s{{1,3}}|@){_HOST}(?:(?:{_DOT}){_HOST}){{0,3}}(?:{_DOT}){_COMMON}\b)",
     re.IGNORECASE)
 _DISGUISED_PART = re.compile(rf"(?P<at>{_AT}|\s{{1,3}}at\s{{1,3}})|(?P<dot>{_DOT})", re.IGNORECASE)
 _BRACKETED = re.compile(r"[\[({<]\s{0,3}(?:at|@)")
