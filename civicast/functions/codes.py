@@ -48,13 +48,21 @@ def category_slug(prefix: Column, text: Column) -> Column:
 
 
 def hours_between(start: Column, end: Column) -> Column:
-    """Whole hours from start to end, truncated toward zero; NULL if either is NULL."""
-    return F.timestamp_diff("HOUR", start, end)
+    """Whole hours from start to end, truncated toward zero; NULL if either is NULL.
+
+    Elapsed time counts, so clock changes of the session's zone make no difference."""
+    micros = F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))
+    return F.call_function("div", micros, F.lit(3_600_000_000))
+
+
+def trim_space(col: Column) -> Column:
+    """The text without white space of any kind at its ends."""
+    return F.regexp_replace(col, r"^[\s\p{Z}]+|[\s\p{Z}]+\z", "")
 
 
 def zip5(col: Column) -> Column:
     """Five-digit ZIP from a typed value: trimmed, ZIP+4 cut to five digits.
     NULL unless the result is five ASCII digits other than 00000."""
-    trimmed = F.trim(col)
-    cut = F.when(trimmed.rlike(r"^[0-9]{5}-[0-9]{4}$"), F.substring(trimmed, 1, 5)).otherwise(trimmed)
-    return F.when(cut.rlike(r"^[0-9]{5}$") & (cut != F.lit("00000")), cut)
+    trimmed = trim_space(col)
+    cut = F.when(trimmed.rlike(r"^[0-9]{5}-[0-9]{4}\z"), F.substring(trimmed, 1, 5)).otherwise(trimmed)
+    return F.when(cut.rlike(r"^[0-9]{5}\z") & (cut != F.lit("00000")), cut)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 import uuid
 
@@ -12,6 +13,8 @@ from civicast.ml.lifecycle import utc_now
 from civicast.plans import daily, forecast, insights, rollups
 from civicast.sources.tables import check_not_null, publish_view
 
+LOG = logging.getLogger(__name__)
+
 
 def build_datasets(spark: SparkSession, data_dir: str, generator=insights.offline_generator,
                    run_tests: bool = True) -> tuple[DataFrame, DataFrame | None]:
@@ -55,9 +58,10 @@ def build_datasets(spark: SparkSession, data_dir: str, generator=insights.offlin
 
 
 def build_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build everything, then run the request key data test; returns one row
-    per dataset with its kind and row count."""
+    """Build everything, then run the request key data test, whose failure is
+    logged; returns one row per dataset with its kind and row count."""
     report, test = build_datasets(spark, data_dir)
-    if test is not None:
-        test.collect()
+    result = test.first()
+    if not result.passed:
+        LOG.error("%d requests have no unique_key", result.failing_rows)
     return report

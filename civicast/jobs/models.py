@@ -19,7 +19,7 @@ from civicast.jobs.project import Project
 from civicast.ml import lifecycle
 from civicast.ml.spec import AGENCY_NEXT_DAY, CITYWIDE_NEXT_DAY, DEFAULT_SPECS, ModelSpec, select_specs
 from civicast.plans import daily
-from civicast.sources.tables import path_exists, read_log
+from civicast.sources.tables import PREDICTION_SCHEMA, path_exists, read_log, scan_source
 
 STEPS = ("train", "validate", "predict")
 
@@ -68,15 +68,17 @@ class ModelStore:
         return lifecycle.load_model(self.project.spark, self.models_dir, spec)
 
     def validate(self, spec: ModelSpec, run_id: str, now: datetime | None = None) -> DataFrame | None:
-        self.ensure_model(spec)
+        """Evaluate the saved model; it is an error if there is none."""
+        if not spec.include_in_run:
+            return None
         return lifecycle.validate_and_log(self.project.spark, self.training_frame(spec), spec, self.models_dir,
                                           self.validate_log, run_id, now)
 
     def predict(self, spec: ModelSpec, run_id: str, now: datetime | None = None) -> DataFrame | None:
-        """Score the spec's rows and replace its prediction table."""
+        """Score the spec's rows and replace its prediction table; it is an error if no model is saved."""
         if not spec.include_in_forecast:
             return None
-        model = self.ensure_model(spec)
+        model = lifecycle.load_model(self.project.spark, self.models_dir, spec)
         rows = lifecycle.scoring_rows(self.features(spec), spec)
         scored = lifecycle.predict(model, rows, spec, run_id, now or lifecycle.utc_now())
         return self.project.store(spec.prediction_table, scored)
@@ -106,19 +108,33 @@ def train_citywide_next_day_model(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def validate_next_day_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate the saved per-agency forecaster on its holdout and log the metrics."""
+    """Evaluate the per-agency forecaster, trained first if none is saved, on its holdout and log the metrics."""
     store = ModelStore(Project(spark, data_dir))
+    store.ensure_model(AGENCY_NEXT_DAY)
     row = store.validate(AGENCY_NEXT_DAY, new_run_id())
     return row if row is not None else spark.createDataFrame([], lifecycle.VALIDATE_LOG_SCHEMA)
 
 
-def predict_next_day_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score agency feature rows from 2021 on and replace the prediction table."""
+def _predict(spark: SparkSession, data_dir: str, spec: ModelSpec) -> DataFrame:
     store = ModelStore(Project(spark, data_dir))
-    out = store.predict(AGENCY_NEXT_DAY, new_run_id())
-    if out is None:
-        raise ValueError(f"{AGENCY_NEXT_DAY.model_id} is not included in forecasts")
-    return out
+    store.ensure_model(spec)
+    out = store.predict(spec, new_run_id())
+    return out if out is not None else spark.createDataFrame([], PREDICTION_SCHEMA)
+
+
+def predict_next_day_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score agency feature rows from 2021 on, training first if no model is saved, and replace the prediction table."""
+    return _predict(spark, data_dir, AGENCY_NEXT_DAY)
+
+
+def predict_citywide_next_day_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score citywide feature rows from 2021 on, training first if no model is saved, and replace their own table."""
+    return _predict(spark, data_dir, CITYWIDE_NEXT_DAY)
+
+
+def model_validation_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kept validation log of all models, metrics as columns, runs numbered per model."""
+    return lifecycle.validation_history(scan_source(spark, data_dir, "model_validations"))
 
 
 def model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,10 +33,9 @@ def streaming_agency_daily_counts(spark: SparkSession, data_dir: str) -> DataFra
 
 def streaming_open_requests_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live requests and still-open requests per agency from the request stream."""
-    state, ckpt = _paths(spark, data_dir, "streaming_open_requests_state")
-    counts, _ = _paths(spark, data_dir, "streaming_open_requests_by_agency")
-    rs.open_requests_stream(rs.request_stream(spark, data_dir), state, counts, ckpt)
-    return rs.read_open_counts(spark, counts)
+    table, ckpt = _paths(spark, data_dir, "streaming_open_requests_by_agency")
+    rs.open_requests_stream(rs.request_stream(spark, data_dir), table, ckpt)
+    return rs.read_open_counts(spark, table)
 
 
 def streaming_request_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ import os
 from datetime import datetime, timezone
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -50,7 +50,7 @@ def sequential_holdout(df: DataFrame, date_col: str = "asof_date", fraction: flo
     w_all = Window.orderBy(F.col(date_col).desc()).rowsBetween(Window.unboundedPreceding, 0)
     total = F.sum("__n").over(Window.partitionBy())
     flags = per_day.select(date_col, (F.sum("__n").over(w_all) <= total * F.lit(fraction)).alias("is_holdout"))
-    return df.join(F.broadcast(flags), date_col, "left")
+    return df.join(F.broadcast(flags), date_col, "left").select(*df.columns, "is_holdout")
 
 
 def training_frame(features: DataFrame, spec: ModelSpec) -> DataFrame:
@@ -93,16 +93,16 @@ def _column_fraction(p: dict) -> str:
     return "all" if frac >= 1.0 else repr(round(frac, 6))
 
 
-def boost_params(spec: ModelSpec, seed: int = 7) -> BoostParams:
-    """The spec's parameters in the booster's terms (maxBins above the number
-    of agencies and holiday names)."""
+def boost_params(spec: ModelSpec, seed: int = 7, categories: int = 0) -> BoostParams:
+    """The spec's parameters in the booster's terms. A tree needs a bin for
+    each of the `categories` of its largest string feature."""
     p = spec.parameters
     return BoostParams(
         max_iterations=int(p.get("max_iterations", 50)), learning_rate=float(p.get("learn_rate", 0.1)),
         max_depth=int(p.get("max_tree_depth", 6)), min_instances=int(p.get("min_tree_child_weight", 1)),
         min_info_gain=float(p.get("min_split_loss", 0.0)), subsample=float(p.get("subsample", 0.8)),
         feature_fraction=_column_fraction(p), tolerance=float(p.get("min_rel_progress", 0.001)),
-        early_stop=bool(p.get("early_stop", True)), max_bins=256, seed=seed)
+        early_stop=bool(p.get("early_stop", True)), max_bins=max(256, categories), seed=seed)
 
 
 class ForecastModel:
@@ -140,8 +140,10 @@ def fit(frame: DataFrame, spec: ModelSpec, seed: int = 7) -> ForecastModel:
     data = (frame.withColumn(spec.label, F.col(spec.label).cast("double"))
             .repartitionByRange(n, *keys).sortWithinPartitions(*keys))
     prep = build_preparation(data, spec).fit(data)
+    # Unseen values get a category of their own beside the labels.
+    categories = max((len(stage.labels) + 1 for stage in prep.stages if isinstance(stage, StringIndexerModel)), default=0)
     boosted, curve = fit_boosted(prep.transform(data), "__features", spec.label, "is_holdout",
-                                 boost_params(spec, seed), prediction_col=spec.outcome_field)
+                                 boost_params(spec, seed, categories), prediction_col=spec.outcome_field)
     return ForecastModel(prep, boosted, curve)
 
 
@@ -234,6 +236,29 @@ def validate_and_log(spark: SparkSession, frame: DataFrame, spec: ModelSpec, mod
         F.col("model_id") == spec.model_id)
 
 
+METRICS = ("mean_absolute_error", "mean_squared_error", "mean_squared_log_error", "median_absolute_error", "r2_score",
+           "explained_variance")
+
+
+def validation_history(log: DataFrame) -> DataFrame:
+    """One row per run and model with its metrics as columns, its place among the
+    model's runs and the change of the mean absolute error since the run before.
+
+    Repeated rows count once. A metric that is missing or no number is NULL, as
+    are all metrics of a row whose JSON is not complete."""
+    columns = [f.name for f in VALIDATE_LOG_SCHEMA.fields]
+    # try_parse_json accepts a whole JSON value only, and try_variant_get numbers of either form.
+    parsed = F.try_parse_json("metrics")
+    number = lambda name: F.when(
+        F.schema_of_variant(F.try_variant_get(parsed, f"$.{name}", "variant")).rlike("^(BIGINT|DOUBLE|DECIMAL.*)$"),
+        F.try_variant_get(parsed, f"$.{name}", "double"))
+    runs = Window.partitionBy("model_id").orderBy("evaluated_at", "model_run_id")
+    rows = log.select(*columns).dropDuplicates(["model_id", "model_run_id"])
+    return rows.select(*columns, *[number(m).alias(m) for m in METRICS]).withColumns({
+        "run_number": F.row_number().over(runs).cast("long"),
+        "mean_absolute_error_change": F.col("mean_absolute_error") - F.lag("mean_absolute_error").over(runs)})
+
+
 # scoring ---------------------------------------------------------------------------
 
 def scoring_rows(features: DataFrame, spec: ModelSpec) -> DataFrame:

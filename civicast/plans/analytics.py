@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicast.functions.arith import pct_change, safe_div
-from civicast.functions.codes import bucket_code, canonical_code, zip5
+from civicast.functions.codes import bucket_code, canonical_code, trim_space, zip5
 from civicast.functions.dates import month_start, utc_date, utc_hour, week_start, as_utc_wallclock
 from civicast.operators.panel import densify, key_date_grid
 from civicast.operators.rolling import Frame, rolling_frames, trailing
@@ -66,7 +66,7 @@ def request_quality_report(requests: DataFrame) -> DataFrame:
         "null_agency": F.col("agency").isNull(),
         "null_complaint_type": F.col("complaint_type").isNull(),
         "null_closed_date": F.col("closed_date").isNull(),
-        "blank_complaint_type": F.col("complaint_type").isNotNull() & (F.trim(F.col("complaint_type")) == ""),
+        "blank_complaint_type": F.col("complaint_type").isNotNull() & (trim_space(F.col("complaint_type")) == ""),
         "closed_before_created": F.col("closed_date") < F.col("created_date"),
         "closed_before_1901": F.col("closed_date") < F.lit(_EPOCH_1901),
         "status_mismatch": ((F.col("status") == "Closed") & F.col("closed_date").isNull())
@@ -184,7 +184,7 @@ def request_spike_days(agency_daily: DataFrame, lookback: int = 28, threshold: f
               Frame("__prior_rows", "count", -lookback, -1)]
     base = agency_daily.select("agency_code", "asof_date", "requests")
     out = rolling_frames(base, ["agency_code"], "asof_date", frames, value="requests")
-    out = out.withColumn("z_score", (F.col("requests") - F.col("prior_mean")) / F.col("prior_stddev"))
+    out = out.withColumn("z_score", safe_div(F.col("requests") - F.col("prior_mean"), F.col("prior_stddev")))
     return (out.where((F.col("__prior_rows") == lookback) & (F.col("prior_stddev") > 0)
                       & (F.col("z_score") > threshold))
                .select("agency_code", "asof_date", "requests", "prior_mean", "prior_stddev", "z_score"))

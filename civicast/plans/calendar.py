@@ -15,9 +15,6 @@ CALENDAR_COLUMNS = [
     "sin_day_number", "cos_day_number",
 ]
 
-# Widths beyond this many days are clipped; the calendar span clips them further.
-_MAX_WIDTH = 1_000_000
-
 
 def holiday_days(holidays: DataFrame, days: DataFrame) -> DataFrame:
     """Explode each holiday's period [date - before, date + after] to one row per
@@ -28,14 +25,17 @@ def holiday_days(holidays: DataFrame, days: DataFrame) -> DataFrame:
     hi_cal = days.select(F.max("asof_date")).scalar()
     before = F.coalesce(F.col("preholiday_days"), F.lit(0))
     after = F.coalesce(F.col("postholiday_days"), F.lit(0))
-    clip = lambda c: F.least(F.greatest(c, F.lit(-_MAX_WIDTH)), F.lit(_MAX_WIDTH)).cast("int")
+    # Days from the holiday to the calendar's first and last day bound the period,
+    # so that no width is too large to add.
+    first, last = F.datediff(lo_cal, "primary_date"), F.datediff(hi_cal, "primary_date")
+    starts = F.least(F.greatest(-before, first), last + 1).cast("int")
+    ends = F.greatest(F.least(after, last), first - 1).cast("int")
     h = holidays.select(
         "region", "holiday_name", "primary_date",
         before.alias("preholiday_days"), after.alias("postholiday_days"),
-        F.date_sub("primary_date", clip(before)).alias("lo"),
-        F.date_add("primary_date", clip(after)).alias("hi"),
+        F.date_add("primary_date", starts).alias("lo"),
+        F.date_add("primary_date", ends).alias("hi"),
     )
-    h = h.withColumns({"lo": F.greatest("lo", lo_cal), "hi": F.least("hi", hi_cal)})
     h = h.where(F.col("primary_date").isNotNull() & (F.col("lo") <= F.col("hi")))
     return h.select("region", "holiday_name", "primary_date", "preholiday_days", "postholiday_days",
                     F.explode(F.sequence("lo", "hi")).alias("asof_date"))

@@ -76,6 +76,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is stored as a folder of part files."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_by: list[str]) -> StructType:
     """Create a log table if missing; return the full schema to read it with.
 
@@ -100,12 +107,7 @@ def replace_by_key(df: DataFrame, path: str, key: str, schema: StructType) -> Da
     spark = df.sparkSession
     ensure_table(spark, path, schema, [key])
     rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rows.write.mode("overwrite").partitionBy(key).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path)
     return read_log(spark, path, schema)
 
 

@@ -9,10 +9,10 @@ restart after a stop resumes where the last committed batch ended.
 - `agency_daily_counts_stream`: a stateful aggregation per agency and day
   (state held by Spark's state store and restored from the checkpoint); each
   batch replaces the count table with the full, current counts.
-- `open_requests_stream` and `upsert_stream`: per-request state kept in a
-  Parquet table partitioned by key range. Each batch merges into the ranges
-  it touches only; the merges are idempotent (greatest version, logical
-  or), so replaying a batch after a failure changes nothing.
+- `open_requests_stream` and `upsert_stream`: each batch is reduced to one row
+  per request and stored in a folder of its own; readers merge the batches.
+  Replaying a batch replaces its folder only, so a stop neither loses nor
+  double counts rows.
 """
 
 from __future__ import annotations
@@ -25,18 +25,15 @@ from pyspark.sql import functions as F
 from civicast.functions.dates import utc_date
 from civicast.plans.analytics import latest_request_versions
 from civicast.plans.staging import clean_service_requests
-from civicast.session import checkpoint_dir
-from civicast.sources.tables import REQUEST_SCHEMA, path_exists
-
-# Requests per key range of the per-request state tables. Request ids rise
-# with creation time, so new requests land in the newest ranges and a batch
-# rewrites few of them.
-DEFAULT_KEY_RANGE = 1 << 16
-
+from civicast.sources.tables import REQUEST_SCHEMA, is_folder, table_path
 
 def request_stream(spark: SparkSession, folder: str, pattern: str = "service_requests*.parquet",
                    files_per_batch: int | None = None) -> DataFrame:
-    """The request files of `folder` matching `pattern` as a stream, oldest first."""
+    """The request files of `folder` matching `pattern` as a stream, oldest first.
+
+    A table stored as a folder of part files is read from that folder."""
+    if is_folder(spark, table := table_path(folder, "service_requests")):
+        folder, pattern = table, "*.parquet"
     reader = spark.readStream.schema(REQUEST_SCHEMA).option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -83,99 +80,50 @@ def agency_daily_counts_stream(stream: DataFrame, table: str, checkpoint: str, a
     return _run(writer, available_now)
 
 
-# per-request state tables -------------------------------------------------------------
-
-def key_range(col, width: int = DEFAULT_KEY_RANGE):
-    return F.floor(col / F.lit(width)).cast("long")
-
-
-def _merge_ranges(spark: SparkSession, table: str, fresh: DataFrame, merge, partition: str = "key_range"):
-    """Merge `fresh` rows into the key ranges of `table` they touch.
-
-    The merged ranges are checkpointed (lineage cut, rows materialized in the
-    shared checkpoint folder) before they overwrite their partitions, since
-    they were computed from those same files."""
-    if path_exists(spark, table):
-        # The ids of the touched ranges (a handful per batch) become a literal
-        # filter on the partition column, so only those ranges are read.
-        ids = [r[0] for r in fresh.select(partition).distinct().collect()]
-        wanted = F.col(partition).isin([i for i in ids if i is not None])
-        if None in ids:
-            wanted = wanted | F.col(partition).isNull()
-        old = spark.read.parquet(table).where(wanted)
-        rows = old.unionByName(fresh)
-    else:
-        rows = fresh
-    checkpoint_dir(spark)
-    merged = merge(rows).checkpoint(eager=True)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.write.mode("overwrite").partitionBy(partition).parquet(table)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return merged
-
-
-def upsert_stream(stream: DataFrame, table: str, checkpoint: str, width: int = DEFAULT_KEY_RANGE,
-                  available_now: bool = True):
-    """Merge each batch into a table holding the current version of every
-    request (the version `latest_request_versions` would choose)."""
-    spark = stream.sparkSession
+# per-request tables --------------------------------------------------------------------
+
+def _keep_batch(rows: DataFrame, table: str, batch_id: int) -> None:
+    """Store a batch in a folder of its own, replacing what a stopped attempt left there.
 
+    Earlier batches are never touched, so a stop at any point loses nothing."""
+    rows.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+
+def upsert_stream(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
+    """Keep each batch's current request versions; `read_upserted` merges them."""
     def write(batch: DataFrame, batch_id: int):
-        fresh = batch.withColumn("key_range", key_range(F.col("unique_key"), width))
-        # the range column is a function of the id, so it rides along unchanged
-        _merge_ranges(spark, table, fresh, latest_request_versions)
+        _keep_batch(latest_request_versions(batch), table, batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _run(writer, available_now)
 
 
 def read_upserted(spark: SparkSession, table: str) -> DataFrame:
-    """The upserted request table without its range column."""
-    return spark.read.parquet(table).drop("key_range")
+    """The current version of every request (the one `latest_request_versions`
+    would choose among all rows seen so far)."""
+    return latest_request_versions(spark.read.parquet(table).drop("batch"))
 
 
 def _key_state(rows: DataFrame) -> DataFrame:
     """Per request id: greatest agency code and whether any version is closed."""
-    return rows.groupBy("key_range", "unique_key").agg(
-        F.max("agency_code").alias("agency_code"), F.max("closed").alias("closed"))
-
+    return rows.groupBy("unique_key").agg(F.max("agency_code").alias("agency_code"), F.max("closed").alias("closed"))
 
-def open_requests_stream(stream: DataFrame, state_table: str, counts_table: str, checkpoint: str,
-                         width: int = DEFAULT_KEY_RANGE, available_now: bool = True):
-    """Fold each batch into per-request state, then recount the touched key
-    ranges per agency. The live counts are the sum over ranges."""
-    spark = stream.sparkSession
 
+def open_requests_stream(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
+    """Keep each batch's narrow state per request; `read_open_counts` merges and counts it."""
     def write(batch: DataFrame, batch_id: int):
         rows = clean_service_requests(batch).where(F.col("agency_code").isNotNull())
-        fresh = _key_state(rows.select(key_range(F.col("unique_key"), width).alias("key_range"), "unique_key",
-                                       "agency_code", F.col("closed_date").isNotNull().alias("closed")))
-        merged = _merge_ranges(spark, state_table, fresh, _key_state)
-        per_range = merged.groupBy("key_range", "agency_code").agg(
-            F.count(F.lit(1)).alias("requests"), F.count_if(~F.col("closed")).alias("open_requests"))
-        touched = merged.select("key_range").distinct()
-        # ranges whose requests all moved to other agencies still need a row
-        # set so their old counts are replaced
-        filled = touched.join(per_range, "key_range", "left")
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            filled.write.mode("overwrite").partitionBy("key_range").parquet(counts_table)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        _keep_batch(_key_state(rows.select("unique_key", "agency_code", F.col("closed_date").isNotNull().alias("closed"))),
+                    table, batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _run(writer, available_now)
 
 
-def read_open_counts(spark: SparkSession, counts_table: str) -> DataFrame:
-    """Live requests and open requests per agency, summed over key ranges."""
-    return (spark.read.parquet(counts_table).where(F.col("agency_code").isNotNull())
-            .groupBy("agency_code").agg(F.sum("requests").cast("long").alias("requests"),
-                                        F.sum("open_requests").cast("long").alias("open_requests")))
+def read_open_counts(spark: SparkSession, table: str) -> DataFrame:
+    """Live requests and open requests per agency."""
+    return _key_state(spark.read.parquet(table)).groupBy("agency_code").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(~F.col("closed")).alias("open_requests"))
 
 
 def stream_paths(root: str, name: str) -> tuple[str, str]:

@@ -1,5 +1,6 @@
 """Training, logging, validation, scoring and the model suite on sf0.01."""
 
+import datetime as dt
 import json
 
 import pytest
@@ -116,3 +117,23 @@ def test_metrics_on_fixed_predictions(spark):
     assert m.mean_absolute_error == pytest.approx(1.0)
     assert m.mean_squared_error == pytest.approx((1 + 0 + 1 + 4) / 4)
     assert m.median_absolute_error == pytest.approx(1.0)
+
+
+def test_validation_history_reads_whole_json_only(spark):
+    from civicast.ml.lifecycle import VALIDATE_LOG_SCHEMA, validation_history
+    at = [dt.datetime(2021, 1, day, tzinfo=dt.timezone.utc) for day in (1, 1, 2, 3, 4)]
+    # made-up log rows: whole numbers, a cut-off object, a text in place of a number, no object
+    metrics = ['{"mean_absolute_error": 5}', '{"x": 1, "mean_absolute_error":7.5}', '{"mean_absolute_error": 3',
+               '{"mean_absolute_error": "3", "r2_score": 0.5}', None]
+    rows = [(f"r{k}", "n", "v", "m", "t", m, a) for k, (m, a) in enumerate(zip(metrics, at))]
+    got = {r.model_run_id: r for r in validation_history(
+        spark.createDataFrame(rows + rows[:1], VALIDATE_LOG_SCHEMA)).collect()}
+    assert [(got[f"r{k}"].mean_absolute_error, got[f"r{k}"].run_number) for k in range(5)] == [
+        (5.0, 1), (7.5, 2), (None, 3), (None, 4), (None, 5)]
+    assert got["r1"].mean_absolute_error_change == 2.5 and got["r3"].r2_score == 0.5
+
+
+def test_many_agencies_train(spark):
+    from civicast.ml import lifecycle
+    from civicast.ml.spec import AGENCY_NEXT_DAY
+    assert lifecycle.boost_params(AGENCY_NEXT_DAY, categories=301).max_bins == 301

@@ -131,3 +131,17 @@ def test_weeks_start_on_sunday(spark):
     assert weeks[dt.date(2020, 3, 8)].requests == 2 and weeks[dt.date(2020, 3, 8)].request_days == 7
     assert weeks[dt.date(2020, 3, 1)].requests_next_1week == 2
     assert weeks[dt.date(2020, 3, 8)].requests_next_1week is None
+
+
+def test_hours_count_elapsed_time_in_any_zone(spark):
+    from civicast.functions.codes import hours_between, zip5
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # clocks changed on 2021-03-14
+        hours = spark.sql("select timestamp'2021-03-13 12:00:00Z' a, timestamp'2021-03-15 12:00:00Z' b").select(
+            hours_between(F.col("a"), F.col("b")), hours_between(F.col("b"), F.col("a"))).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(hours) == (48, -48)
+    typed = spark.createDataFrame([("\t10001\n",), ("10001-1234 ",), ("10001x",)], "z string")
+    assert [r[0] for r in typed.select(zip5(F.col("z"))).collect()] == ["10001", "10001", None]

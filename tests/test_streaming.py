@@ -60,15 +60,14 @@ def test_streams_survive_restart(spark):
     clean_t, clean_c = rs.stream_paths(work, "clean")
     counts_t, counts_c = rs.stream_paths(work, "counts")
     up_t, up_c = rs.stream_paths(work, "upsert")
-    state_t, open_c = rs.stream_paths(work, "open_state")
-    open_t, _ = rs.stream_paths(work, "open_counts")
+    open_t, open_c = rs.stream_paths(work, "open_counts")
     for i in range(len(BATCHES)):
         write_batch(spark, src, i)
         # each run is a restart that resumes from the checkpoints
         rs.clean_stream(rs.request_stream(spark, src, files_per_batch=1), clean_t, clean_c)
         rs.agency_daily_counts_stream(rs.request_stream(spark, src, files_per_batch=1), counts_t, counts_c)
-        rs.upsert_stream(rs.request_stream(spark, src, files_per_batch=1), up_t, up_c, width=2)
-        rs.open_requests_stream(rs.request_stream(spark, src, files_per_batch=1), state_t, open_t, open_c, width=2)
+        rs.upsert_stream(rs.request_stream(spark, src, files_per_batch=1), up_t, up_c)
+        rs.open_requests_stream(rs.request_stream(spark, src, files_per_batch=1), open_t, open_c)
         seen = all_rows(spark, i + 1)
         assert sorted_rows(spark.read.parquet(clean_t)) == sorted_rows(clean_service_requests(seen))
         assert sorted_rows(rs.read_upserted(spark, up_t)) == sorted_rows(latest_request_versions(seen))
@@ -80,3 +79,21 @@ def test_streams_survive_restart(spark):
     # request 2's closed version arrived after its open one, request 1's open version after its closed one
     current = {r.unique_key: r for r in rs.read_upserted(spark, up_t).collect()}
     assert current[1].closed_date is not None and current[2].closed_date is not None
+
+
+def test_streams_read_a_folder_of_part_files_and_replay_a_stopped_batch(spark, tmp_path):
+    table, seen = tmp_path / "service_requests.parquet", []
+    up_t, up_c = rs.stream_paths(str(tmp_path / "out"), "upsert")
+    for i, batch in enumerate(BATCHES):
+        spark.createDataFrame(rows(batch), REQUEST_SCHEMA).repartition(2).write.mode("append").parquet(str(table))
+        seen += rows(batch)
+        rs.upsert_stream(rs.request_stream(spark, str(tmp_path)), up_t, up_c)
+        assert sorted_rows(rs.read_upserted(spark, up_t)) == sorted_rows(
+            latest_request_versions(spark.createDataFrame(seen, REQUEST_SCHEMA)))
+    # A stop after the write and before the commit: the last batch runs again.
+    last = len(BATCHES) - 1
+    for name in (str(last), f".{last}.crc"):
+        os.remove(os.path.join(up_c, "commits", name))
+    before = sorted_rows(rs.read_upserted(spark, up_t))
+    rs.upsert_stream(rs.request_stream(spark, str(tmp_path)), up_t, up_c)
+    assert sorted_rows(rs.read_upserted(spark, up_t)) == before
