@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicast.plans import analytics, daily, forecast, rollups, staging
 from civicast.jobs.project import Project
+from civicast.ml.spec import FEATURE_SETS
 from civicast.sources.tables import check_not_null, publish_view
 
 
@@ -169,6 +170,26 @@ def prediction_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.prediction_run_summary(Project(spark, data_dir).source("agency_daily_predictions"))
 
 
+def forecast_intervals_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 90% range around each next-day forecast, from the agency's earlier errors."""
+    p = Project(spark, data_dir)
+    return forecast.forecast_intervals(
+        forecast.agency_daily_forecast_report(p.source("agency_daily_predictions"), p.agency_daily()))
+
+
+def forecast_next_four_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily requests expected per agency over the 28 days after the data ends."""
+    p = Project(spark, data_dir)
+    return forecast.forecast_next_days(p.agency_daily(), p.us_holidays())
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shift of every count-based forecast feature per agency since the training years."""
+    features = daily.flatten_windows(daily.agency_daily_features(Project(spark, data_dir).agency_daily()))
+    names = ["requests", *FEATURE_SETS["request_metrics"], *FEATURE_SETS["requests_period_over_period"]]
+    return forecast.feature_drift(features, names)
+
+
 # request reports ---------------------------------------------------------------
 
 def agency_code_mapping_audit(spark: SparkSession, data_dir: str) -> DataFrame:

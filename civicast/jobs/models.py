@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 from civicast.jobs.project import Project
 from civicast.ml import lifecycle
 from civicast.ml.spec import AGENCY_NEXT_DAY, CITYWIDE_NEXT_DAY, DEFAULT_SPECS, ModelSpec, select_specs
-from civicast.plans import daily
-from civicast.sources.tables import PREDICTION_SCHEMA, path_exists, read_log, scan_source
+from civicast.plans import daily, forecast
+from civicast.sources.tables import PREDICTION_SCHEMA, path_exists, publish_view, read_log, scan_source
 
 STEPS = ("train", "validate", "predict")
 
@@ -68,11 +69,15 @@ class ModelStore:
         return lifecycle.load_model(self.project.spark, self.models_dir, spec)
 
     def validate(self, spec: ModelSpec, run_id: str, now: datetime | None = None) -> DataFrame | None:
-        """Evaluate the saved model; it is an error if there is none."""
+        """Evaluate the saved model on the spec's validation data, by default the
+        training holdout; it is an error if no model is saved."""
         if not spec.include_in_run:
             return None
-        return lifecycle.validate_and_log(self.project.spark, self.training_frame(spec), spec, self.models_dir,
-                                          self.validate_log, run_id, now)
+        if spec.validation_data:
+            rows = spec.validation_data(self.features(spec)).where(F.col(f"has_{spec.label}"))
+        else:
+            rows = self.training_frame(spec).where("is_holdout")
+        return lifecycle.validate_and_log(self.project.spark, rows, spec, self.models_dir, self.validate_log, run_id, now)
 
     def predict(self, spec: ModelSpec, run_id: str, now: datetime | None = None) -> DataFrame | None:
         """Score the spec's rows and replace its prediction table; it is an error if no model is saved."""
@@ -183,6 +188,42 @@ def run_model_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_models(spark, data_dir)
 
 
+def own_model_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, validate and score the per-agency forecaster, then report its own
+    predictions against actual counts and baselines; exposed as a view."""
+    run_models(spark, data_dir, specs=(AGENCY_NEXT_DAY,))
+    project = Project(spark, data_dir)
+    predictions = spark.read.parquet(project.path(AGENCY_NEXT_DAY.prediction_table))
+    return publish_view(forecast.agency_daily_forecast_report(predictions, project.agency_daily()),
+                        "own_model_forecast_report")
+
+
+def backtest_spec(year: int) -> ModelSpec:
+    """The per-agency forecaster trained on the two years before `year` and tested on `year`."""
+    def years(first: int, last: int):
+        return lambda features: features.where(F.col("asof_date").between(
+            F.lit(f"{first}-01-01").cast("date"), F.lit(f"{last}-12-31").cast("date")))
+
+    return replace(AGENCY_NEXT_DAY, model_name=f"agency_next_day_backtest_{year}", output_table=None,
+                   training_data=years(year - 2, year - 1), validation_data=years(year, year),
+                   prediction_data=years(year, year))
+
+
+def backtest_next_day_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, validate and score the per-agency forecaster for every year that has
+    two years of data before it; errors per year beside those of two simple forecasts."""
+    store = ModelStore(Project(spark, data_dir))
+    features = store.features(AGENCY_NEXT_DAY)
+    present = {r.year for r in features.select(F.year("asof_date").alias("year")).distinct().collect()}
+    specs = [backtest_spec(y) for y in sorted(present) if {y - 1, y - 2} <= present]
+    if specs:
+        run_models(spark, data_dir, specs=specs)
+    predictions = spark.createDataFrame([], PREDICTION_SCHEMA)
+    for spec in specs:
+        predictions = predictions.unionByName(spark.read.parquet(store.project.path(spec.prediction_table)))
+    return forecast.backtest_errors(features, predictions)
+
+
 def stored_log(spark: SparkSession, data_dir: str, which: str = "train") -> DataFrame:
     """Read a model log of a build (missing columns read NULL)."""
     store = ModelStore(Project(spark, data_dir))

@@ -54,12 +54,16 @@ def sequential_holdout(df: DataFrame, date_col: str = "asof_date", fraction: flo
 
 
 def training_frame(features: DataFrame, spec: ModelSpec) -> DataFrame:
-    """Labelled rows of the training years with id fields, label, features and
-    the holdout flag. Rows whose label is unknown are left out."""
-    lo, hi = spec.train_years
-    rows = features.where((F.col("asof_date") >= F.lit(f"{lo}-01-01").cast("date"))
-                          & (F.col("asof_date") <= F.lit(f"{hi}-12-31").cast("date"))
-                          & F.col(f"has_{spec.label}"))
+    """Labelled rows of the spec's training data, by default its training years,
+    with id fields, label, features and the holdout flag. Rows whose label is
+    unknown are left out."""
+    if spec.training_data:
+        rows = spec.training_data(features)
+    else:
+        lo, hi = spec.train_years
+        rows = features.where((F.col("asof_date") >= F.lit(f"{lo}-01-01").cast("date"))
+                              & (F.col("asof_date") <= F.lit(f"{hi}-12-31").cast("date")))
+    rows = rows.where(F.col(f"has_{spec.label}"))
     cols = spec.features(rows.columns)
     frame = rows.select(*[k for k in spec.keys if k != "asof_date"], "asof_date", spec.label,
                         *[c for c in cols if c not in spec.keys])
@@ -214,15 +218,15 @@ def regression_metrics(scored: DataFrame, label: str, prediction: str) -> DataFr
     )
 
 
-def validate_and_log(spark: SparkSession, frame: DataFrame, spec: ModelSpec, models_dir: str, log_path: str,
+def validate_and_log(spark: SparkSession, rows: DataFrame, spec: ModelSpec, models_dir: str, log_path: str,
                      run_id: str, now: datetime | None = None) -> DataFrame | None:
-    """Score the holdout rows with the saved model and replace the model id's
+    """Score labelled rows with the saved model and replace the model id's
     validation log row. None when the spec is not included in runs."""
     if not spec.include_in_run:
         return None
     model = load_model(spark, models_dir, spec)
-    holdout = frame.where(F.col("is_holdout")).withColumn(spec.label, F.col(spec.label).cast("double"))
-    metrics = regression_metrics(model.transform(holdout), spec.label, spec.outcome_field)
+    labelled = rows.withColumn(spec.label, F.col(spec.label).cast("double"))
+    metrics = regression_metrics(model.transform(labelled), spec.label, spec.outcome_field)
     metric_cols = metrics.columns
     row = metrics.select(
         F.lit(run_id).alias("model_run_id"), F.lit(spec.model_name).alias("model_name"),
@@ -262,7 +266,9 @@ def validation_history(log: DataFrame) -> DataFrame:
 # scoring ---------------------------------------------------------------------------
 
 def scoring_rows(features: DataFrame, spec: ModelSpec) -> DataFrame:
-    """Feature rows from the spec's first prediction year on, unknown labels included."""
+    """The spec's prediction data, by default all rows from its first prediction year on, unknown labels included."""
+    if spec.prediction_data:
+        return spec.prediction_data(features)
     return features.where(F.col("asof_date") >= F.lit(f"{spec.predict_min_year}-01-01").cast("date"))
 
 

@@ -119,3 +119,101 @@ def prediction_run_summary(predictions: DataFrame) -> DataFrame:
         F.count_if(p < 0).alias("negative_predictions"),
         F.avg(p).alias("mean_prediction"),
     )
+
+
+def forecast_intervals(report: DataFrame) -> DataFrame:
+    """A 90% range around each next-day forecast, from the agency's earlier errors.
+
+    The radius is the smallest earlier absolute error that at least 90% of them
+    do not exceed. A row collects one number per earlier day of its agency."""
+    earlier = (Window.partitionBy("agency_code").orderBy("asof_date")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    errors = report.select("agency_code", "asof_date", "predicted_requests_tomorrow", "requests_tomorrow",
+                           "abs_error_tomorrow", F.collect_list("abs_error_tomorrow").over(earlier).alias("errors"))
+    ranked = (errors.withColumn("past_errors", F.size("errors").cast("long"))
+              .withColumn("radius", F.get(F.array_sort("errors"), F.expr("int((9 * past_errors + 9) div 10 - 1)"))))
+    forecast, radius = F.col("predicted_requests_tomorrow"), F.col("radius")
+    return ranked.select("agency_code", "asof_date", "predicted_requests_tomorrow", "requests_tomorrow", "past_errors",
+                         "radius", (forecast - radius).alias("lower_bound"), (forecast + radius).alias("upper_bound"),
+                         (F.col("abs_error_tomorrow") <= radius).alias("covered"))
+
+
+def backtest_errors(features: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Errors of next-day predictions per calendar year.
+
+    Beside them stand the error of repeating the count of the same weekday a
+    week earlier, and that of the mean label of the two years before."""
+    label = F.col("requests_next_1day")
+    days = Window.partitionBy("agency_code").orderBy("asof_date")
+    labelled = (features.select("agency_code", "asof_date", label.cast("double").alias("label"), "has_requests_next_1day",
+                                F.lag("requests", 6).over(days).alias("week_before"))
+                .where("has_requests_next_1day").withColumn("year", F.year("asof_date").cast("long")))
+    training = (labelled.select(F.explode(F.array(F.col("year") + 1, F.col("year") + 2)).alias("test_year"), "label")
+                .groupBy("test_year").agg(F.count("label").alias("training_rows"), F.avg("label").alias("constant")))
+    scored = (labelled.join(predictions.select("agency_code", "asof_date", "predicted_requests_next_1day"),
+                            ["agency_code", "asof_date"])
+              .withColumnRenamed("year", "test_year").join(F.broadcast(training), "test_year"))
+    error = F.col("predicted_requests_next_1day") - F.col("label")
+    off_mean = F.col("constant") - F.col("label")
+    return scored.groupBy("test_year").agg(
+        F.max("training_rows").alias("training_rows"),
+        F.count("label").alias("validation_rows"),
+        F.avg(F.abs(error)).alias("mean_absolute_error"),
+        F.avg(error * error).alias("mean_squared_error"),
+        F.avg(F.abs(F.col("week_before") - F.col("label"))).alias("naive_mean_absolute_error"),
+        F.avg(off_mean * off_mean).alias("constant_mean_squared_error"))
+
+
+# Requests that stand for "no effect" when a weekday's or a holiday's factor is estimated.
+PRIOR_REQUESTS = 20
+
+
+def forecast_next_days(agency_daily: DataFrame, holidays: DataFrame, days: int = 28) -> DataFrame:
+    """Daily requests of each agency on the `days` days after the last one.
+
+    The agency's mean over the last eight weeks, times the weekday's factor over
+    the last year, times the factor that the day's holiday had in earlier years.
+    Factors of small counts stay close to one."""
+    last = F.lit(agency_daily.agg(F.max("asof_date")).first()[0]).cast("date")
+    requests, weekday = F.col("requests"), F.dayofweek("asof_date")
+    levels = agency_daily.where(F.col("asof_date") > F.date_sub(last, 364)).groupBy("agency_code").agg(
+        F.avg(F.when(F.col("asof_date") > F.date_sub(last, 56), requests)).alias("level"),
+        F.avg(requests).alias("year_mean"),
+        F.array(*[F.avg(F.when(weekday == k, requests)) for k in range(1, 8)]).alias("weekday_means"))
+    lifts = (agency_daily.where("is_holiday").groupBy("holiday_name")
+             .agg(((F.sum("requests") + PRIOR_REQUESTS) / (F.sum("avg_requests_last_28day") + PRIOR_REQUESTS)).alias("lift")))
+    coming = (holidays.where((F.col("primary_date") > last) & (F.col("primary_date") <= F.date_add(last, days)))
+              .join(lifts, "holiday_name").select(F.col("primary_date").alias("forecast_date"), "lift"))
+    ahead = levels.withColumn("days_ahead", F.explode(F.sequence(F.lit(1), F.lit(days))))
+    ahead = ahead.withColumn("forecast_date", F.date_add(last, F.col("days_ahead")))
+    usual = F.coalesce(F.get("weekday_means", F.dayofweek("forecast_date") - 1), F.col("year_mean"))
+    factor = (52 * usual + PRIOR_REQUESTS) / (52 * F.col("year_mean") + PRIOR_REQUESTS)
+    return (ahead.join(F.broadcast(coming), "forecast_date", "left")
+            .select("agency_code", "forecast_date", F.col("days_ahead").cast("long").alias("days_ahead"),
+                    (F.col("level") * factor * F.coalesce("lift", F.lit(1.0))).alias("predicted_requests")))
+
+
+def feature_drift(features: DataFrame, names: list[str], training_from: str = "2019-01-01",
+                  scoring_from: str = "2021-01-01") -> DataFrame:
+    """How far each agency's features have shifted between the training and the scored period.
+
+    `ks_statistic` is the largest gap between the two distributions. Rows are
+    counted per distinct value first, so the running shares read one row per value."""
+    scored = F.col("asof_date") >= F.lit(scoring_from).cast("date")
+    rows = features.where(F.col("asof_date") >= F.lit(training_from).cast("date")).select(
+        "agency_code", scored.alias("scored"), *[F.col(c).cast("double").alias(c) for c in names])
+    values = (rows.unpivot(["agency_code", "scored"], names, "feature", "exact")
+              .groupBy("agency_code", "feature", F.round("exact", 6).alias("value"))
+              .agg(F.count_if(~F.col("scored")).alias("training"), F.count_if("scored").alias("scoring"),
+                   F.sum(F.when(~F.col("scored"), F.col("exact"))).alias("training_sum"),
+                   F.sum(F.when(F.col("scored"), F.col("exact"))).alias("scoring_sum")))
+    series = Window.partitionBy("agency_code", "feature")
+    upto = series.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    share = lambda side: F.try_divide(F.sum(side).over(upto), F.sum(side).over(series))
+    return (values.withColumn("gap", F.abs(share("training") - share("scoring")))
+            .groupBy("agency_code", "feature")
+            .agg(F.sum("training").alias("training_rows"), F.sum("scoring").alias("scoring_rows"),
+                 F.try_divide(F.sum("training_sum"), F.sum("training")).alias("training_mean"),
+                 F.try_divide(F.sum("scoring_sum"), F.sum("scoring")).alias("scoring_mean"),
+                 F.max("gap").alias("ks_statistic"))
+            .where("training_rows > 0 and scoring_rows > 0"))
