@@ -12,6 +12,7 @@ import os
 import uuid
 from dataclasses import replace
 from datetime import datetime
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,9 +161,10 @@ def model_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_models(spark: SparkSession, data_dir: str, specs=DEFAULT_SPECS, name: str | None = None,
-               lifecycle_filter: str | None = None, steps=STEPS, now: datetime | None = None) -> DataFrame:
+               lifecycle_filter: str | None = None, steps=STEPS, now: datetime | None = None, parallel: int = 1) -> DataFrame:
     """Train, validate and score every selected spec in that order under one
-    run id; one status row per spec and wanted step."""
+    run id; one status row per spec and wanted step. `parallel` specs run at a
+    time: fitting is a chain of short jobs that leaves most of a cluster idle."""
     unknown = [s for s in steps if s not in STEPS]
     if unknown:
         raise ValueError(f"unknown step(s) {unknown}; choose from {STEPS}")
@@ -170,8 +172,9 @@ def run_models(spark: SparkSession, data_dir: str, specs=DEFAULT_SPECS, name: st
     store = ModelStore(Project(spark, data_dir))
     run_id = new_run_id()
     stamp = now or lifecycle.utc_now()
-    rows = []
-    for spec in chosen:
+
+    def run(spec: ModelSpec) -> list[tuple]:
+        rows = []
         for order, step in enumerate(STEPS, start=1):
             if step not in steps:
                 continue
@@ -179,6 +182,10 @@ def run_models(spark: SparkSession, data_dir: str, specs=DEFAULT_SPECS, name: st
             if included:
                 getattr(store, step)(spec, run_id, stamp)
             rows.append((spec.model_id, step, order, "done" if included else "skipped", run_id))
+        return rows
+
+    with ThreadPool(parallel) as pool:
+        rows = [row for status in pool.map(run, chosen) for row in status]
     return spark.createDataFrame(rows, "model_id string, step string, step_order bigint, status string, "
                                        "model_run_id string")
 
@@ -217,7 +224,7 @@ def backtest_next_day_model(spark: SparkSession, data_dir: str) -> DataFrame:
     present = {r.year for r in features.select(F.year("asof_date").alias("year")).distinct().collect()}
     specs = [backtest_spec(y) for y in sorted(present) if {y - 1, y - 2} <= present]
     if specs:
-        run_models(spark, data_dir, specs=specs)
+        run_models(spark, data_dir, specs=specs, parallel=len(specs))
     predictions = spark.createDataFrame([], PREDICTION_SCHEMA)
     for spec in specs:
         predictions = predictions.unionByName(spark.read.parquet(store.project.path(spec.prediction_table)))

@@ -7,6 +7,7 @@ folders partitioned by model id so one id's rows are replaced alone."""
 from __future__ import annotations
 
 import os
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,10 @@ PREDICTION_SCHEMA = schema_of(
     "model_name string, model_version string, model_id string, model_type string, predicted_at timestamp")
 
 
+# Threads of one process take turns on the logs: two writers would clear each other's temporary files.
+_LOG_WRITES = Lock()
+
+
 def table_path(base: str, name: str) -> str:
     """Location of a raw table inside a data folder."""
     return os.path.join(base, f"{name}.parquet")
@@ -105,9 +110,10 @@ def replace_by_key(df: DataFrame, path: str, key: str, schema: StructType) -> Da
     partition is overwritten (dynamic partition overwrite); other partitions
     are not touched. Writing the same rows again gives the same table."""
     spark = df.sparkSession
-    ensure_table(spark, path, schema, [key])
     rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path)
+    with _LOG_WRITES:
+        ensure_table(spark, path, schema, [key])
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path)
     return read_log(spark, path, schema)
 
 
