@@ -56,6 +56,15 @@ def cheapest_transfers(sizes: list[int], capacities: list[int]) -> dict[tuple[in
     return {pair: n for pair, n in flow.items() if n}
 
 
+def rooms(held: list[int], more: int) -> list[int]:
+    """What each shard takes of `more` bytes so that all end equally full, to a byte; fuller ones take none."""
+    open_ = sorted(held)
+    while sum(open_) + more < open_[-1] * len(open_):
+        open_.pop()
+    level = -(-(sum(open_) + more) // len(open_))
+    return [max(0, level - n) for n in held]
+
+
 def size_classes(size: Column, capacity: int) -> Column:
     """0 for documents over a tenth of a shard, 1 for those over a hundredth, 2 for the rest."""
     return F.when(size * 10 > capacity, 0).when(size * 100 > capacity, 1).otherwise(CLASSES - 1)
@@ -70,41 +79,41 @@ def plan(documents: DataFrame, old_shard: Column, old_shards: int, shards: int,
          text: str = "text") -> tuple[DataFrame, int, list[int]]:
     """The block moves (a small table), the bytes of a shard, and the shards whose content changes.
 
-    The documents of an old shard fill the flows out of it, large ones first, so
-    that only small ones decide how exactly a new shard meets its size. A block
-    is a run of ids within a hash bucket; `slot` is the place of its first
-    document in the new shard."""
+    Large documents are placed first, along the flow out of their old shard. The
+    flow is then solved anew for what is left, so that smaller documents even out
+    what larger ones left uneven. A block is a run of ids within a hash bucket;
+    `slot` is the place of its first document in the new shard."""
     spark = documents.sparkSession
     sized = settle(documents.select(F.col(doc_id).alias("id"), old_shard.alias("old"), stored_size(text).alias("size")))
     found = {r.old: r.n for r in sized.groupBy("old").agg(F.sum("size").alias("n")).collect()}
     sizes = [found.get(k, 0) for k in range(old_shards)]
-    capacities = [sum(sizes) * (k + 1) // shards - sum(sizes) * k // shards for k in range(shards)]
-    flow = cheapest_transfers(sizes, capacities)
-    sized = sized.withColumn("class", size_classes(F.col("size"), capacities[0]))
+    capacity = sum(sizes) // shards
+    sized = sized.withColumn("class", size_classes(F.col("size"), capacity))
     by_class = {(r.old, r["class"]): r.n for r in sized.groupBy("old", "class").agg(F.sum("size").alias("n")).collect()}
-    placed, left = [], dict(flow)
+    placed, held, changed = [], [0] * shards, set()
     for size_class in range(CLASSES):
+        flow = cheapest_transfers(sizes, rooms(held, sum(sizes)))
         ranges = []
         for old in range(old_shards):
-            open_ = [(j, max(0, n)) for (i, j), n in sorted(left.items()) if i == old]
-            whole, upto = max(1, sum(n for _, n in open_)), 0
-            for j, n in open_:
-                size = by_class.get((old, size_class), 0)
-                ranges.append((old, j, size * upto // whole, size * (upto + n) // whole))
+            size, upto = by_class.get((old, size_class), 0), 0
+            for (_, new), n in sorted(pair for pair in flow.items() if pair[0][0] == old):
+                ranges.append((old, new, size * upto // sizes[old], size * (upto + n) // sizes[old]))
                 upto += n
+            sizes[old] -= size
         moves = spark.createDataFrame(ranges, "_old int, shard int, _from long, _to long")
         part = with_offsets(sized.where(F.col("class") == size_class), "old", "id", "size", "offset").join(
             F.broadcast(moves), (F.col("old") == F.col("_old")) & (F.col("offset") >= F.col("_from"))
             & (F.col("offset") < F.col("_to")))
         placed.append(settle(part.select("id", "old", "class", "shard", "size")))
         for r in placed[-1].groupBy("old", "shard").agg(F.sum("size").alias("n")).collect():
-            left[r.old, r.shard] -= r.n
+            held[r.shard] += r.n
+            if r.old != r.shard:
+                changed |= {r.shard, r.old} & set(range(shards))
     blocks = (reduce(DataFrame.unionByName, placed)
               .groupBy("shard", "old", "class", F.pmod(F.xxhash64("id"), F.lit(BUCKETS)).alias("bucket"))
               .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count("*").alias("n")))
     earlier = Window.partitionBy("shard").orderBy("old", "class", "bucket").rowsBetween(Window.unboundedPreceding, -1)
-    changed = {j for i, j in flow if i != j} | {i for i, j in flow if i != j and i < shards}
-    return settle(blocks.withColumn("slot", F.coalesce(F.sum("n").over(earlier), F.lit(0)))), capacities[0], sorted(changed)
+    return settle(blocks.withColumn("slot", F.coalesce(F.sum("n").over(earlier), F.lit(0)))), capacity, sorted(changed)
 
 
 def assign(documents: DataFrame, moves: DataFrame, capacity: int, old_shard: Column, doc_id: str = "doc_id",

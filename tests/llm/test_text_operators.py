@@ -192,6 +192,12 @@ def test_flow_moves_the_fewest_bytes():
         assert stay == sum(map(min, sizes, capacities))
 
 
+def test_shards_are_filled_to_one_level():
+    assert resharding.rooms([0, 0, 0], 10) == [4, 4, 4]
+    assert resharding.rooms([9, 1, 3], 6) == [0, 4, 2]
+    assert resharding.rooms([5, 5], 0) == [0, 0]
+
+
 def test_new_shards_hold_every_document_once(spark, tmp_path):
     docs = documents(spark, ODD + [prose(k, 100) for k in range(300)]).select("doc_id", "text", "source")
     old = F.when(F.col("source") == "a", 0).otherwise(1)
