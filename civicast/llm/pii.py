@@ -195,12 +195,14 @@ def disguised_identifiers(text: str) -> list[tuple[int, int, int]]:
 
 
 def personal_spans(text: str | None) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
-    """Plain identifiers, and disguised ones that overlap no plain one of their kind; both sorted."""
+    """Plain identifiers, and disguised ones that no plain one of their kind covers; both sorted.
+
+    A look-alike can cut a plain identifier short; the whole one then stands beside it."""
     if not text:
         return [], []
     plain = sorted(identifiers(text))
     added = [(s, k, e) for s, k, e in disguised_identifiers(text)
-             if not any(kind == k and start < e and s < end for start, kind, end in plain)]
+             if not any(kind == k and start <= s and e <= end for start, kind, end in plain)]
     return plain, sorted(added)
 
 

@@ -47,6 +47,17 @@ def test_disguised_identifiers_map_back_to_the_source(text, kind, found):
     assert [(pii.KINDS[k], text[s:e]) for s, k, e in added] == [(kind, found)]
 
 
+@pytest.mark.parametrize("text, short, whole", [
+    ("to jоhn@example.com.", "hn@example.com", "jоhn@example.com"),
+    ("to john@exаmple.example.com.", None, "john@exаmple.example.com"),
+    ("to john@mail.exаmple.com.", "john@mail.ex", "john@mail.exаmple.com"),
+])
+def test_whole_address_stands_beside_what_a_look_alike_leaves(text, short, whole):
+    plain, added = pii.personal_spans(text)
+    assert [text[s:e] for s, _, e in plain] == [short] * bool(short)
+    assert [text[s:e] for s, _, e in added] == [whole]
+
+
 def test_plain_text_has_no_personal_data():
     for text in [None, "", "look at example.com", "he sat at the dot of the map", "1.2.3.400 and +1 23", "4111 1111 1111 1112"]:
         assert pii.personal_spans(text) == ([], [])
