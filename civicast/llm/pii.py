@@ -58,6 +58,8 @@ _DISGUISED = re.compile(
     re.IGNORECASE)
 _DISGUISED_PART = re.compile(rf"(?P<at>{_AT}|\s{{1,3}}at\s{{1,3}})|(?P<dot>{_DOT})", re.IGNORECASE)
 _BRACKETED = re.compile(r"[\[({<]\s{0,3}(?:at|@)")
+_DOTTED_DIGITS = re.compile(rf"[0-9]++(?:(?:{_DOT}|\.)[0-9]++){{3,}}", re.IGNORECASE)
+_DISGUISED_DOT = re.compile(_DOT, re.IGNORECASE)
 
 
 def luhn(digits: str) -> bool:
@@ -175,10 +177,17 @@ def _disguised_addresses(text: str) -> list[tuple[int, int, str]]:
             for part in _DISGUISED_PART.finditer(text, found.start(), found.end())]
 
 
+def _disguised_dots(text: str) -> list[tuple[int, int, str]]:
+    """Dots between four or more groups of digits."""
+    return [(dot.start(), dot.end(), ".")
+            for found in _DOTTED_DIGITS.finditer(text)
+            for dot in _DISGUISED_DOT.finditer(text, found.start(), found.end())]
+
+
 def disguised_identifiers(text: str) -> list[tuple[int, int, int]]:
     """(start, kind, end) in `text` of identifiers that only the rewritten text shows."""
     plain, layers = _look_alikes(text), []
-    for transducer in (_invisible, _spelled_digits, _disguised_addresses):
+    for transducer in (_invisible, _spelled_digits, _disguised_addresses, _disguised_dots):
         if edits := transducer(plain):
             layers.append(Rewritten(plain, edits))
             plain = layers[-1].text
