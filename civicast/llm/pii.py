@@ -38,15 +38,18 @@ _INVISIBLE = re.compile("[\u00ad\u200b-\u200d\u2060\ufeff]+")
 # English names of the digits.
 DIGIT_NAMES = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5",
                "six": "6", "seven": "7", "eight": "8", "nine": "9"}
-_NAME = "(?:" + "|".join(DIGIT_NAMES) + ")"
-# At least this many names in a row are a number, such as "five five five, zero one two three".
-_RUN = 7
-_SPELLED = re.compile(rf"\b(?:plus[ -]+)?{_NAME}(?:[ ,.-]{{1,3}}(?:dot )?{_NAME}){{{_RUN - 1},}}\b", re.IGNORECASE)
-_SPELLED_PART = re.compile(r"([a-z]+)[ ,.-]*", re.IGNORECASE)
-
 _OPEN, _CLOSE = r"\s{0,3}[\[({<]\s{0,3}", r"\s{0,3}[\])}>]\s{0,3}"
 _AT = rf"{_OPEN}(?:at|@){_CLOSE}|\s{{1,3}}@\s{{0,3}}|@\s{{1,3}}"
 _DOT = rf"{_OPEN}(?:dot|\.){_CLOSE}|\s{{1,3}}dot\s{{1,3}}"
+_NAME = "(?:" + "|".join(DIGIT_NAMES) + ")"
+# Digit names and figures in a row, such as "+44 seven nine four six 095 812" or "eight dot eight dot eight dot eight".
+# Commas and ends of sentences part a name from a figure, but not two names.
+_NUMBER = rf"(?:{_NAME}\b|[0-9]++)"
+_JOINT = rf"(?:{_DOT}|[ ()-]{{1,3}}|\.|(?<=[a-z])[ ,.-]{{1,3}}(?=[a-z]))"
+_SPELLED = re.compile(rf"(?:\+|\b(?:plus[ -]+)?){_NUMBER}(?:{_JOINT}{_NUMBER})++", re.IGNORECASE)
+_SPELLED_PART = re.compile(rf"(?P<plus>\+|plus[ -]+)|(?P<name>{_NAME})\b|(?P<figures>[0-9]+)|(?P<dot>{_DOT})|(?P<gap>[ ,.()-]+)",
+                           re.IGNORECASE)
+
 _USER = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}"
 _HOST = r"[A-Za-z0-9-]{1,63}"
 # A bare " at " is part of an address only if a spelled-out dot and one of these
@@ -153,21 +156,45 @@ def _invisible(text: str) -> list[tuple[int, int, str]]:
 
 
 def _spelled_digits(text: str) -> list[tuple[int, int, str]]:
-    lower = text.lower()
-    if sum(map(lower.count, DIGIT_NAMES)) < _RUN:
-        return []
     edits = []
     for run in _SPELLED.finditer(text):
+        parts = [(m.lastgroup, m.start(), m.end()) for m in _SPELLED_PART.finditer(text, run.start(), run.end())]
+        kinds = [kind for kind, _, _ in parts]
+        if "name" not in kinds or kinds.count("name") + len(_digits(run[0])) < 4:  # no number kind has fewer digits
+            continue
+        if kinds[-3:] == ["figures", "gap", "name"] and identifiers(text[run.start():parts[-3][2]]):
+            # The number is whole without the last word, as in "+44 20 7946 0958 one more time".
+            parts, kinds = parts[:-2], kinds[:-2]
         new = []
-        for part in _SPELLED_PART.finditer(text, run.start(), run.end()):
-            word = part[1].lower()
-            new.append((part.start(), part.end(), {"plus": "+", "dot": "."}.get(word) or DIGIT_NAMES.get(word, word)))
-        if new[0][2] != "+" and not any(n == "." for _, _, n in new) and 9 <= len(new) <= 15:
-            new[0] = (*new[0][:2], "+" + new[0][2])  # so many digits in words are read as a phone number
-        edits += new
+        for k, (kind, start, end) in enumerate(parts):
+            if kind == "name":
+                new.append(DIGIT_NAMES[text[start:end].lower()])
+            elif kind == "gap" and kinds[k - 1] == kinds[k + 1] == "name":
+                new.append("")
+            else:
+                new.append({"plus": "+", "dot": "."}.get(kind, text[start:end]))
+        if "plus" not in kinds and "dot" not in kinds and (first := _phone_start(kinds, new)) is not None:
+            new[first] = "+" + new[first]
+        edits += [(start, end, n) for (_, start, end), n in zip(parts, new) if n != text[start:end]]
     return edits
 
 
+def _phone_start(kinds: list[str], new: list[str]) -> int | None:
+    """Where a phone number begins in a run without a plus: 9 to 15 digits, at least two of them in words.
+
+    Names in a row that are enough by themselves go before the whole run."""
+    stretches, first = [], None
+    for k, kind in enumerate([*kinds, "end"]):
+        if kind == "name" and first is None:
+            first = k
+        elif kind not in ("name", "gap") and first is not None:
+            stretches.append((first, k))
+            first = None
+    if kinds.count("name") > 1:
+        stretches.append((0, len(kinds)))
+    return next((a for a, b in stretches if 9 <= len(_digits("".join(new[a:b]))) <= 15), None)
+
+
 def _disguised_addresses(text: str) -> list[tuple[int, int, str]]:
     lower = text.lower()
     if "@" not in text and "dot" not in lower and not _BRACKETED.search(lower):
@@ -184,15 +211,16 @@ def _disguised_dots(text: str) -> list[tuple[int, int, str]]:
             for dot in _DISGUISED_DOT.finditer(text, found.start(), found.end())]
 
 
-def disguised_identifiers(text: str) -> list[tuple[int, int, int]]:
-    """(start, kind, end) in `text` of identifiers that only the rewritten text shows."""
-    plain, layers = _look_alikes(text), []
+def _rewritten_identifiers(text: str, spelled: bool) -> tuple[list[tuple[int, int, int]], bool]:
+    """Identifiers that only the rewritten text shows, and whether digit names were rewritten for them."""
+    plain, layers, used = _look_alikes(text), [], False
     for transducer in (_invisible, _spelled_digits, _disguised_addresses, _disguised_dots):
-        if edits := transducer(plain):
+        if (spelled or transducer is not _spelled_digits) and (edits := transducer(plain)):
             layers.append(Rewritten(plain, edits))
             plain = layers[-1].text
+            used |= transducer is _spelled_digits
     if plain == text:
-        return []
+        return [], used
     found = []
     for start, kind, end in identifiers(plain):
         first, last = start, end
@@ -200,6 +228,22 @@ def disguised_identifiers(text: str) -> list[tuple[int, int, int]]:
             first, last = layer.span(first, last)
         if text[first:last] != plain[start:end]:
             found.append((first, kind, last))
+    return found, used
+
+
+def disguised_identifiers(text: str) -> list[tuple[int, int, int]]:
+    """(start, kind, end) in `text` of identifiers that only the rewritten text shows.
+
+    Digit names beside a number may belong to it or not, so the text is also
+    read without them; of two readings of a place, the longer one stays."""
+    found, used = _rewritten_identifiers(text, True)
+    if used:
+        both = {*found, *_rewritten_identifiers(text, False)[0]}
+        found, reached = [], {}
+        for start, kind, end in sorted(both, key=lambda s: (s[0], -s[2])):
+            if end > reached.get(kind, 0):
+                found.append((start, kind, end))
+                reached[kind] = end
     return found
 
 

@@ -40,6 +40,13 @@ ODD = [None, "", " \n", "one", prose(1, 60), prose(1, 60), prose(2, 4000), "word
     ("on 192[.]168[.]1[.]10.", "ip", "192[.]168[.]1[.]10"),
     ("on 192(.)168.1 (dot) 10", "ip", "192(.)168.1 (dot) 10"),
     ("on 192 dot 168 dot 1 dot 10", "ip", "192 dot 168 dot 1 dot 10"),
+    ("on one two seven dot zero dot zero dot one", "ip", "one two seven dot zero dot zero dot one"),
+    ("eight dot eight dot eight dot eight.", "ip", "eight dot eight dot eight dot eight"),
+    ("call +44 seven nine four six 095 812 now", "phone", "+44 seven nine four six 095 812"),
+    ("zero seven nine four six 095 812", "phone", "zero seven nine four six 095 812"),
+    ("4111 1111 one one one one 1111", "card", "4111 1111 one one one one 1111"),
+    ("４111 1111 1111 1111 one two", "card", "４111 1111 1111 1111"),
+    ("＋44 20 7946 0958 one more time", "phone", "＋44 20 7946 0958"),
     ("plus four four two zero seven nine four six zero nine five", "phone",
      "plus four four two zero seven nine four six zero nine five"),
     ("card 4111 1111 1111 1111 x", "card", "4111 1111 1111 1111"),
@@ -62,7 +69,8 @@ def test_whole_address_stands_beside_what_a_look_alike_leaves(text, short, whole
 
 
 def test_plain_text_has_no_personal_data():
-    for text in [None, "", "look at example.com", "he sat at the dot of the map", "1.2.3.400 and +1 23", "1 dot 2 dot 3 dot 400", "4111 1111 1111 1112"]:
+    for text in [None, "", "look at example.com", "he sat at the dot of the map", "1.2.3.400 and +1 23", "1 dot 2 dot 3 dot 400",
+                 "in 2019 one of two", "123456789 one day", "4111 1111 1111 1112"]:
         assert pii.personal_spans(text) == ([], [])
 
 
