@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicast.llm.common import map_rows
+from civicast.llm.domains import TOP_LEVEL
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -52,16 +53,23 @@ _SPELLED_PART = re.compile(rf"(?P<plus>\+|plus[ -]+)|(?P<name>{_NAME})\b|(?P<fig
 
 _USER = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}"
 _HOST = r"[A-Za-z0-9-]{1,63}"
-# A bare " at " is part of an address only if a spelled-out dot and one of these
-# domains follow it: "sat at the dot of" is none.
-_COMMON = "(?:com|org|net|edu|gov|info|io|co|us|uk|de|fr|es)"
+_TOP = "(?:" + "|".join(sorted(TOP_LEVEL, key=len, reverse=True)) + r")(?![A-Za-z0-9-])"
+# A bare " at " is part of an address only if a bracketed dot, or a spelled-out one and a top-level domain follow:
+# "sat at the dot of" is none. Nor is "look at the dot in the sky", where the domain is an everyday word.
+_NOUN = (r"(?!(?:the|an?|this|that|each|every|one|his|her|its|my|your|our|their)\s{1,3}dot\s{1,3}"
+         r"(?:am|as|at|be|by|do|in|is|it|me|my|no|so|to)\b)")
+_BRACKETED_DOT = rf"{_OPEN}(?:dot|\.){_CLOSE}"
+_HOSTS = rf"{_HOST}(?:(?:{_DOT}|\.){_HOST})*"
 _DISGUISED = re.compile(
     rf"{_USER}(?:(?:{_DOT})[A-Za-z0-9._%+-]{{1,64}}){{0,3}}"
-    rf"(?:(?:{_AT}){_HOST}(?:(?:{_DOT}|\.){_HOST})+|(?:\s{{1,3}}at\s{{1,3}}|@){_HOST}(?:(?:{_DOT}){_HOST}){{0,3}}(?:{_DOT}){_COMMON}\b)",
+    rf"(?:(?:{_AT}){_HOST}(?:(?:{_DOT}|\.){_HOST})+"
+    rf"|(?:\s{{1,3}}at\s{{1,3}}{_NOUN}|@){_HOSTS}(?:{_BRACKETED_DOT}{_HOST}|\s{{1,3}}dot\s{{1,3}}{_TOP})"
+    rf"|@{_HOST}(?:(?:{_DOT}){_HOST})+)"
+    rf"|{_USER}(?:(?:{_DOT})[A-Za-z0-9._%+-]{{1,64}}){{1,3}}@{_HOST}(?:\.{_HOST})+",
     re.IGNORECASE)
 _DISGUISED_PART = re.compile(rf"(?P<at>{_AT}|\s{{1,3}}at\s{{1,3}})|(?P<dot>{_DOT})", re.IGNORECASE)
-_BRACKETED = re.compile(r"[\[({<]\s{0,3}(?:at|@)")
-_DOTTED_DIGITS = re.compile(rf"[0-9]++(?:(?:{_DOT}|\.)[0-9]++){{3,}}", re.IGNORECASE)
+_BRACKETED = re.compile(r"[\[({<]\s{0,3}(?:at|@|\.)")
+_DOTTED_DIGITS = re.compile(rf"(?<![0-9])[0-9]++(?:(?:{_DOT}|\.)[0-9]++){{3,}}", re.IGNORECASE)
 _DISGUISED_DOT = re.compile(_DOT, re.IGNORECASE)
 
 

@@ -37,6 +37,11 @@ ODD = [None, "", " \n", "one", prose(1, 60), prose(1, 60), prose(2, 4000), "word
     ("mail ann dot lee at example dot com now", "email", "ann dot lee at example dot com"),
     ("ann [at] example.com", "email", "ann [at] example.com"),
     ("to ａnn＠exаmple.com.", "email", "ａnn＠exаmple.com"),
+    ("to ann@example[.]it now", "email", "ann@example[.]it"),
+    ("to ann@example dot nl", "email", "ann@example dot nl"),
+    ("to ann@example[dot]internal", "email", "ann@example[dot]internal"),
+    ("ann at example[.]it", "email", "ann at example[.]it"),
+    ("ann dot lee at example dot eu", "email", "ann dot lee at example dot eu"),
     ("on 192[.]168[.]1[.]10.", "ip", "192[.]168[.]1[.]10"),
     ("on 192(.)168.1 (dot) 10", "ip", "192(.)168.1 (dot) 10"),
     ("on 192 dot 168 dot 1 dot 10", "ip", "192 dot 168 dot 1 dot 10"),
@@ -69,7 +74,7 @@ def test_whole_address_stands_beside_what_a_look_alike_leaves(text, short, whole
 
 
 def test_plain_text_has_no_personal_data():
-    for text in [None, "", "look at example.com", "he sat at the dot of the map", "1.2.3.400 and +1 23", "1 dot 2 dot 3 dot 400",
+    for text in [None, "", "look at example.com", "he sat at the dot of the map", "look at the dot in the sky", "1.2.3.400 and +1 23", "1 dot 2 dot 3 dot 400",
                  "in 2019 one of two", "123456789 one day", "4111 1111 1111 1112"]:
         assert pii.personal_spans(text) == ([], [])
 
