@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicast.llm import decontamination, language, mixing, packing, simhash
-from civicast.llm.common import new_folder
+from civicast.llm.common import new_folder, settle
 from civicast.sources.tables import scan_source
 
 # Least probability of the predicted language.
@@ -34,8 +34,32 @@ def recognised_language(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return docs.where((found.lang_pred != language.UNKNOWN) & (found.score >= LEAST_SCORE))
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """Give every row an id of its own.
+
+    The first row of an id keeps it. Further rows of that id, and rows without
+    one, get new ids above all others."""
+    repeated = settle(docs.where("doc_id is not null").groupBy(F.col("doc_id").alias("_id")).count()
+                      .where("count > 1").select("_id"))
+    missing = docs.where("doc_id is null")
+    if repeated.isEmpty() and missing.isEmpty():
+        return docs
+    same = F.col("doc_id") == F.col("_id")
+    top = docs.agg(F.coalesce(F.max("doc_id"), F.lit(0))).first()[0]
+    rows = settle(missing.unionByName(docs.join(repeated, same, "left_semi"))
+                  .withColumn("_row", F.monotonically_increasing_id()))
+    first = rows.where("doc_id is not null").groupBy("doc_id").agg(F.min("_row").alias("_first")).select("_first")
+    new = F.when(F.col("_first").isNull(), F.col("_row") + top + 1).otherwise(F.col("doc_id"))
+    numbered = rows.join(first, F.col("_row") == F.col("_first"), "left").withColumn("doc_id", new)
+    return (docs.where("doc_id is not null").join(repeated, same, "left_anti")
+            .unionByName(numbered.select(docs.columns)))
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
+    """Keep the document with the smallest id of every near-duplicate group.
+
+    A document delivered twice is a group as well. Later stages join on the ids, each of which is one row's."""
+    docs = with_own_ids(docs)
     groups = simhash.near_duplicates(docs, words=3, radius=3)
     copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_copy"))
     return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
