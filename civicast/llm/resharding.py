@@ -75,6 +75,14 @@ def stored_size(text: str) -> Column:
     return (F.coalesce(F.octet_length(text), F.lit(0)) + 8).cast("long")
 
 
+def document_key(doc_id: str, text: str) -> Column:
+    """What blocks are ordered by: the id, or for a document without one a hash of its text; then its size.
+
+    Documents with equal keys go to the same place."""
+    return F.struct(F.col(doc_id).alias("id"), F.when(F.col(doc_id).isNull(), F.xxhash64(text)).alias("digest"),
+                    stored_size(text).alias("size"))
+
+
 def plan(documents: DataFrame, old_shard: Column, old_shards: int, shards: int, doc_id: str = "doc_id",
          text: str = "text") -> tuple[DataFrame, int, list[int]]:
     """The block moves (a small table), the bytes of a shard, and the shards whose content changes.
@@ -84,11 +92,13 @@ def plan(documents: DataFrame, old_shard: Column, old_shards: int, shards: int,
     what larger ones left uneven. A block is a run of ids within a hash bucket;
     `slot` is the place of its first document in the new shard."""
     spark = documents.sparkSession
-    sized = settle(documents.select(F.col(doc_id).alias("id"), old_shard.alias("old"), stored_size(text).alias("size")))
+    # One row for each key, so that no cut between two blocks parts equal keys.
+    sized = settle(documents.select(document_key(doc_id, text).alias("id"), old_shard.alias("old"))
+                   .groupBy("old", "id").agg(F.count("*").alias("n")).withColumn("size", F.col("id.size") * F.col("n")))
     found = {r.old: r.n for r in sized.groupBy("old").agg(F.sum("size").alias("n")).collect()}
     sizes = [found.get(k, 0) for k in range(old_shards)]
     capacity = sum(sizes) // shards
-    sized = sized.withColumn("class", size_classes(F.col("size"), capacity))
+    sized = sized.withColumn("class", size_classes(F.col("id.size"), capacity))
     by_class = {(r.old, r["class"]): r.n for r in sized.groupBy("old", "class").agg(F.sum("size").alias("n")).collect()}
     placed, held, changed = [], [0] * shards, set()
     for size_class in range(CLASSES):
@@ -104,14 +114,14 @@ def plan(documents: DataFrame, old_shard: Column, old_shards: int, shards: int,
         part = with_offsets(sized.where(F.col("class") == size_class), "old", "id", "size", "offset").join(
             F.broadcast(moves), (F.col("old") == F.col("_old")) & (F.col("offset") >= F.col("_from"))
             & (F.col("offset") < F.col("_to")))
-        placed.append(settle(part.select("id", "old", "class", "shard", "size")))
+        placed.append(settle(part.select("id", "old", "class", "shard", "size", "n")))
         for r in placed[-1].groupBy("old", "shard").agg(F.sum("size").alias("n")).collect():
             held[r.shard] += r.n
             if r.old != r.shard:
                 changed |= {r.shard, r.old} & set(range(shards))
     blocks = (reduce(DataFrame.unionByName, placed)
               .groupBy("shard", "old", "class", F.pmod(F.xxhash64("id"), F.lit(BUCKETS)).alias("bucket"))
-              .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count("*").alias("n")))
+              .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.sum("n").alias("n")))
     earlier = Window.partitionBy("shard").orderBy("old", "class", "bucket").rowsBetween(Window.unboundedPreceding, -1)
     return settle(blocks.withColumn("slot", F.coalesce(F.sum("n").over(earlier), F.lit(0)))), capacity, sorted(changed)
 
@@ -119,15 +129,16 @@ def plan(documents: DataFrame, old_shard: Column, old_shards: int, shards: int,
 def assign(documents: DataFrame, moves: DataFrame, capacity: int, old_shard: Column, doc_id: str = "doc_id",
            text: str = "text") -> DataFrame:
     """Add `shard` and `slot` to the documents; slots of a shard count from 0 without gaps."""
-    keys = {"_old": old_shard, "_class": size_classes(stored_size(text), capacity),
-            "_bucket": F.pmod(F.xxhash64(doc_id), F.lit(BUCKETS))}
+    key = document_key(doc_id, text)
+    keys = {"_old": old_shard, "_class": size_classes(stored_size(text), capacity), "_key": key,
+            "_bucket": F.pmod(F.xxhash64(key), F.lit(BUCKETS))}
     # The moves have a row per block and cut: bounded by the number of shards, not by the documents.
     placed = documents.withColumns(keys).join(
         F.broadcast(moves.select("old", "class", "bucket", "first_id", "last_id", F.col("shard").alias("_shard"),
                                  F.col("slot").alias("_first"))),
         (F.col("_old") == F.col("old")) & (F.col("_class") == F.col("class")) & (F.col("_bucket") == F.col("bucket"))
-        & F.col(doc_id).between(F.col("first_id"), F.col("last_id")))
-    within = Window.partitionBy("_shard", "_first").orderBy(doc_id)
+        & F.col("_key").between(F.col("first_id"), F.col("last_id")))
+    within = Window.partitionBy("_shard", "_first").orderBy("_key")
     columns = [documents[c] for c in documents.columns if c not in ("shard", "slot")]
     return (placed.repartitionByRange("_shard", "_first")
             .select(*columns, F.col("_shard").alias("shard"),

@@ -237,6 +237,18 @@ def test_new_shards_hold_every_document_once(spark, tmp_path):
         assert abs(sum(len(r.text or "") + 8 for r in own) - capacity) < 0.4 * capacity
 
 
+def test_documents_without_an_id_or_with_a_shared_one_get_a_slot(spark):
+    texts = [prose(k, 60) for k in range(200)] + [None, "", prose(1, 60), prose(1, 60)]
+    docs = spark.createDataFrame([(None if k % 3 == 0 else k // 2, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    old = F.when(F.length("text") % 2 == 0, 0).otherwise(1)
+    moves, capacity, _ = resharding.plan(docs, old, 2, 4)
+    rows = resharding.assign(docs, moves, capacity, old).collect()
+    assert sorted((r.doc_id or -1, r.text or "") for r in rows) == sorted((r.doc_id or -1, r.text or "") for r in docs.collect())
+    for shard in range(4):
+        own = sorted(r.slot for r in rows if r.shard == shard)
+        assert own and own == list(range(len(own)))
+
+
 def test_best_fit_takes_the_tightest_row():
     draw = random.Random(6)
     lengths = [draw.randint(1, 40) for _ in range(400)]
