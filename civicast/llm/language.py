@@ -2,7 +2,11 @@
 
 A known word adds the log of its frequency in each language. A word that
 training did not see backs off to character n-grams, the longest first, until
-one length has any n-gram that training saw."""
+one length has any n-gram that training saw.
+
+The probability of the likeliest language nears 1 with the length of a text,
+whatever the text is. Whether it is in a known language at all shows in its share
+of known words, which does not depend on length."""
 
 from __future__ import annotations
 
@@ -24,6 +28,8 @@ LONGEST_GRAM = 4
 REMEMBERED = 200_000
 
 _WORDS = re.compile(r"[^\W\d_]+")
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese put no spaces between words.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]")
 
 
 def words_of(text: str | None) -> list[str]:
@@ -50,8 +56,10 @@ class Frequencies:
 
 
 class LanguageModel:
-    def __init__(self, word_counts: dict[str, Counter]):
-        """word_counts: for each language, how often each word occurs."""
+    def __init__(self, word_counts: dict[str, Counter], spread: Counter | None = None):
+        """word_counts: for each language, how often each word occurs; spread: in how many texts it does.
+
+        A word of one text only is not known: that text may be no language."""
         self.languages = sorted(word_counts)
         self.words = Frequencies(word_counts, self.languages)
         self.grams = []
@@ -62,6 +70,18 @@ class LanguageModel:
                     for gram in grams(word, length):
                         counts[lang][gram] += n
             self.grams.append((length, Frequencies(counts, self.languages)))
+        self.known_words = {w for w, n in spread.items() if n > 1} if spread else set(self.words.row)
+        self.usual = [sum(n * self.known(w) for w, n in word_counts[lang].items()) / max(1, word_counts[lang].total())
+                      for lang in self.languages]
+
+    def known(self, word: str) -> float:
+        """1 for a known word, else 0; where words are not spaced, the share of known pairs of characters."""
+        if word in self.known_words:
+            return 1.0
+        if len(word) < 2 or not _UNSPACED.match(word):
+            return 0.0
+        pairs = self.grams[LONGEST_GRAM - 2][1].row
+        return sum(word[k:k + 2] in pairs for k in range(len(word) - 1)) / (len(word) - 1)
 
     def score_words(self, words: list[str]) -> np.ndarray:
         """Each word's log frequency in each language, or the mean over its longest known n-grams."""
@@ -89,23 +109,32 @@ class Scorer:
     def __init__(self, model: LanguageModel):
         self.model, self.row = model, {}
         self.scores = np.zeros((REMEMBERED, len(model.languages)), np.float32)
+        self.known = np.zeros(REMEMBERED, np.float32)
+
+    def predict(self, text: str | None) -> tuple[str, float, float]:
+        """The likeliest language, its probability, and how familiar the text is.
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its probability; a text without a letter is `UNKNOWN`."""
+        Familiarity is the share of known words, 1 being usual for the training
+        texts of that language. A text without a letter is `UNKNOWN`."""
         counts = Counter(words_of(text))
         if not self.model.languages or not any(map(str.isalpha, counts)):
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, 0.0
         new = [word for word in counts if word not in self.row]
         if len(self.row) + len(new) > len(self.scores):
             self.row, new = {}, list(counts)
             self.scores = np.zeros((max(REMEMBERED, len(new)), len(self.model.languages)), np.float32)
+            self.known = np.zeros(len(self.scores), np.float32)
         start = len(self.row)
         self.row.update(zip(new, range(start, start + len(new))))
         self.scores[start:start + len(new)] = self.model.score_words(new)
+        self.known[start:start + len(new)] = [self.model.known(word) for word in new]
         rows = np.fromiter(map(self.row.__getitem__, counts), np.int64, len(counts))
-        total = np.fromiter(counts.values(), np.float64, len(counts)) @ self.scores[rows]
+        times = np.fromiter(counts.values(), np.float64, len(counts))
+        total = times @ self.scores[rows]
         best = int(total.argmax())
-        return self.model.languages[best], float(1 / np.exp(total - total[best]).sum())
+        usual = self.model.usual[best]
+        familiarity = float(times @ self.known[rows] / times.sum() / usual) if usual else 1.0
+        return self.model.languages[best], float(1 / np.exp(total - total[best]).sum()), familiarity
 
 
 def fit(labelled: DataFrame, per_language: int = 1000, doc_id: str = "doc_id", text: str = "text",
@@ -118,28 +147,30 @@ def fit(labelled: DataFrame, per_language: int = 1000, doc_id: str = "doc_id", t
     sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
     draw = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30)
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))])
-    counts = defaultdict(Counter)
+    counts, spread = defaultdict(Counter), Counter()
     if sizes:
         drawn = rows.where(draw < F.element_at(share, F.col("lang"))).select("lang", "text")
         words = map_rows(drawn, lambda lang, text: (lang, list(Counter(words_of(text)).items())),
                          "lang string, words array<struct<word:string,n:int>>")
-        pairs = words.select("lang", F.explode("words").alias("w")).groupBy("lang", "w.word").agg(F.sum("w.n").alias("n"))
+        pairs = words.select("lang", F.explode("words").alias("w")).groupBy("lang", "w.word").agg(
+            F.sum("w.n").alias("n"), F.count("*").alias("texts"))
         for row in pairs.toLocalIterator():
             counts[row.lang][row.word] = row.n
-    return LanguageModel(counts)
+            spread[row.word] += row.texts
+    return LanguageModel(counts, spread)
 
 
 def predictor(spark: SparkSession, model: LanguageModel) -> Callable[[Column | str], Column]:
-    """A function from a text column to a struct of lang_pred and score.
+    """A function from a text column to a struct of lang_pred, score and familiarity.
 
-    They are `und` and 0 for a text without a letter."""
+    They are `und`, 0 and 0 for a text without a letter."""
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, familiarity double")
     def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scorer = Scorer(shared.value)
         for texts in batches:
-            yield pd.DataFrame(map(scorer.predict, texts), columns=["lang_pred", "score"], index=texts.index)
+            yield pd.DataFrame(map(scorer.predict, texts), columns=["lang_pred", "score", "familiarity"], index=texts.index)
 
     return predicted
 
@@ -147,4 +178,4 @@ def predictor(spark: SparkSession, model: LanguageModel) -> Callable[[Column | s
 def predict(documents: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, lang_pred, score) of every document."""
     found = predictor(documents.sparkSession, model)(text)
-    return documents.select(F.col(doc_id).alias("doc_id"), found.alias("found")).select("doc_id", "found.*")
+    return documents.select(F.col(doc_id).alias("doc_id"), found.alias("found")).select("doc_id", "found.lang_pred", "found.score")

@@ -14,8 +14,8 @@ from civicast.llm import decontamination, language, mixing, packing, simhash
 from civicast.llm.common import new_folder, settle
 from civicast.sources.tables import scan_source
 
-# Least probability of the predicted language.
-LEAST_SCORE = 0.5
+# Least share of known words, against the share that is usual in the predicted language.
+LEAST_FAMILIARITY = 0.5
 # The id after the last of the packing vocabulary.
 END_OF_TEXT = 50256
 
@@ -29,9 +29,9 @@ def _with_text(documents: DataFrame, text: Column) -> DataFrame:
 
 
 def recognised_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents whose language the classifier recognises."""
+    """Keep the documents whose words are those of a language that the classifier knows, however long they are."""
     found = language.predictor(spark, language.fit(docs))("text")
-    return docs.where((found.lang_pred != language.UNKNOWN) & (found.score >= LEAST_SCORE))
+    return docs.where((found.lang_pred != language.UNKNOWN) & (found.familiarity >= LEAST_FAMILIARITY))
 
 
 def with_own_ids(docs: DataFrame) -> DataFrame:

@@ -22,3 +22,15 @@ def test_one_row_stays_of_a_document_delivered_twice(spark):
     assert {1, 2, 6} < {r.doc_id for r in rows} and len({r.doc_id for r in rows} - {None}) == 6
     mixed = mixing.mix(kept, lambda sources: dict.fromkeys(sources, 1.0))
     assert sorted(r.text for r in mixing.take(kept, mixed).collect()) == sorted(r.text for r in rows)
+
+
+def test_languages_are_recognised_by_words_not_by_length(spark):
+    words = {lang: prose(k, 60).split() for k, lang in enumerate(["xx", "yy"], 10)}
+    shared = prose(12, 5).split()
+    draw = random.Random(1)
+    rows = [(k, " ".join(draw.choices(words[lang] + shared, k=50)), lang, "a") for k in range(60) for lang in [["xx", "yy"][k % 2]]]
+    hanzi = [chr(0x4e00 + k) + chr(0x5000 + k) for k in range(30)]
+    rows += [(k, "".join(draw.choices(hanzi, k=20)), "zz", "a") for k in range(100, 160)]
+    rows += [(200, " ".join(shared[:2]), None, "a"), (201, prose(13, 900), None, "a"), (202, "qzw " * 900, "xx", "a"), (203, "12", "xx", "a")]
+    kept = corpus_pipeline.recognised_language(spark, spark.createDataFrame(rows, COLUMNS), "")
+    assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows} - {201, 202, 203}
