@@ -2,12 +2,14 @@
 
 The words of a source, its documents in a fixed order, are cut into blocks of
 equal length. Sainte-Lague apportionment gives each source its number of blocks
-in every shard of the mix, and a seeded draw picks which blocks those are."""
+in every shard of the mix, and a seeded draw deals blocks to the shards until
+each has its number."""
 
 from __future__ import annotations
 
 import math
 import re
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,12 +68,15 @@ def shard_quotas(shares: list[float], seats: int, limits: list[int], shards: int
     return [[b - a for a, b in zip(*pair)] for pair in zip(upto, upto[1:])]
 
 
-def block_uses(block: Column, blocks: Column, quota: Column, stride: Column, shift: Column) -> Column:
-    """How often the mix takes a block: whole rounds of the source, and `quota % blocks` blocks once more.
+def block_shards(block: Column, blocks: Column, upto: Column, stride: Column, shift: Column) -> Column:
+    """The shards that take a block, one entry for each use.
 
-    A seeded stride without a common divisor visits every block once."""
-    again = (block * (stride % blocks) + shift) % blocks < quota % blocks
-    return F.floor(quota / blocks) + again.cast("long")
+    Shard k takes the draws from `upto[k]` to before `upto[k + 1]`. A seeded
+    stride without a common divisor draws every block once before any again."""
+    first = (block * (stride % blocks) + shift) % blocks
+    draws = F.when(first < F.element_at(upto, -1), F.sequence(first, F.element_at(upto, -1) - 1, blocks)).otherwise(
+        F.array().cast("array<bigint>"))
+    return F.transform(draws, lambda draw: F.size(F.filter(upto, lambda n: n <= draw)) - 1)
 
 
 def mix(documents: DataFrame, weights, seed: int = 0, block_words: int = 128, shards: int = 16,
@@ -80,9 +85,10 @@ def mix(documents: DataFrame, weights, seed: int = 0, block_words: int = 128, sh
 
     `weights` maps the sources, sorted by code point with null last, to their
     weights. Columns: doc_id, source, size in words, source_size, target,
-    `taken` words and `pieces`, an array of (first, end, uses): word ranges of
-    the document and how often the mix takes them. A source gets its target to
-    within a few blocks. Null and empty texts have size 0 and nothing taken."""
+    `taken` words and `pieces`, an array of (first, end, uses, shards): word
+    ranges of the document, how often the mix takes them, and the shard of each
+    use, counted from 0. A source gets its target to within a few blocks, and its
+    part of every shard likewise. Null and empty texts have size 0 and nothing taken."""
     spark = documents.sparkSession
     words = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
     sized = settle(documents.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), words.alias("size")))
@@ -97,9 +103,9 @@ def mix(documents: DataFrame, weights, seed: int = 0, block_words: int = 128, sh
         stride = 1 + (0x9E3779B1 * (k + 1) + 0x85EBCA6B * seed) % _STRIDES
         while math.gcd(stride, max(1, blocks[k])) > 1:
             stride += 1
-        plan.append((s, sizes[s], wanted[s], max(1, blocks[k]), sum(q[k] for q in quotas), stride,
+        plan.append((s, sizes[s], wanted[s], max(1, blocks[k]), list(accumulate((q[k] for q in quotas), initial=0)), stride,
                      (seed * 7919 + k) % max(1, blocks[k])))
-    plan = spark.createDataFrame(plan, "_source string, source_size long, target double, _blocks long, _quota long, "
+    plan = spark.createDataFrame(plan, "_source string, source_size long, target double, _blocks long, _upto array<long>, "
                                        "_stride long, _shift long")
     placed = with_offsets(sized, "source", "doc_id", "size", "begin").join(
         plan, F.col("source").eqNullSafe(F.col("_source")))
@@ -107,8 +113,9 @@ def mix(documents: DataFrame, weights, seed: int = 0, block_words: int = 128, sh
 
     def piece(block: Column) -> Column:
         first, last = F.greatest(block * block_words, F.col("begin")), F.least((block + 1) * block_words, end)
+        taken_by = block_shards(block, F.col("_blocks"), F.col("_upto"), F.col("_stride"), F.col("_shift"))
         return F.struct((first - F.col("begin")).alias("first"), (last - F.col("begin")).alias("end"),
-                        block_uses(block, F.col("_blocks"), F.col("_quota"), F.col("_stride"), F.col("_shift")).alias("uses"))
+                        F.size(taken_by).cast("long").alias("uses"), taken_by.alias("shards"))
 
     numbers = F.sequence(F.floor(F.col("begin") / block_words), F.floor((end - 1) / block_words))
     pieces = F.when(F.col("size") > 0, F.transform(numbers, piece)).otherwise(F.array())

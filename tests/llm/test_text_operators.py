@@ -210,6 +210,19 @@ def test_mix_reaches_its_targets(spark):
     assert sum(len(r.text.split()) for r in taken.collect()) == sum(r.taken for r in rows)
 
 
+def test_every_shard_of_the_mix_gets_its_quota(spark):
+    docs = documents(spark, [prose(k, 160) for k in range(60)])
+    for shards in (1, 5):
+        rows = mixing.mix(docs, mixing.repeating_weights, block_words=16, shards=shards).collect()
+        order = ["a", "b", None]
+        wanted = {r.source: r.target for r in rows}
+        blocks = [sum(r.size for r in rows if r.source == s) // 16 for s in order]
+        quotas = mixing.shard_quotas([wanted[s] for s in order], round(sum(wanted.values()) / 16), [3 * n for n in blocks], shards)
+        taken = [[sum(p.shards.count(k) for r in rows if r.source == s for p in r.pieces) for s in order] for k in range(shards)]
+        assert taken == quotas
+        assert all(p.uses == len(p.shards) for r in rows for p in r.pieces)
+
+
 def test_flow_moves_the_fewest_bytes():
     for sizes, capacities in [([90, 5, 5], [34, 33, 33]), ([10, 50], [20, 20, 20]), ([7, 0, 9, 4], [10, 10])]:
         flow = resharding.cheapest_transfers(sizes, capacities)
