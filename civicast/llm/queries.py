@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicast.llm import chat, decontamination, language, mixing, packing, pii, quality, resharding, simhash, warc
+from civicast.llm import (chat, decontamination, language, licenses, mixing, packing, pii, quality, resharding, simhash, warc,
+                          whitening)
 from civicast.llm.common import new_folder
 from civicast.sources.tables import scan_source
 
@@ -112,3 +113,34 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     warc.write_archives(pages, path)
     return warc.capture_index(spark, path).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "key_range")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings whitened along their 32 leading components, one row per vector and component.
+
+    `explained` is the component's share of the variance, `identity_error` how
+    far the covariance of the whitened vectors is from the identity."""
+    vectors = scan_source(spark, data_dir, "embeddings").select("vec_id", whitening.fixed_point("embedding").alias("vector"))
+    model = whitening.fit(vectors, components=32)
+    explained, n, error = [], 0, 0.0
+    if model:
+        explained, n = [float(e / model.trace) for e in model.eigenvalues], model.n
+        error = whitening.identity_error(vectors, model)
+    rows = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
+                       F.get(F.lit(explained).cast("array<double>"), "place").alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License texts in every document.
+
+    Base columns cover the short statements that name a license; `labels` and
+    `score` also the notices that are quoted with small changes."""
+    found = licenses.find_licenses(scan_source(spark, data_dir, "documents"))
+    phrases = F.filter("spans", lambda s: s.exact)
+    starts = F.transform(phrases, lambda s: s.first_word.cast("long"))
+    labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s.label))), ",")
+    return found.select("doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"),
+                        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+                        labels(phrases).alias("base_labels"), labels(F.col("spans")).alias("labels"),
+                        F.coalesce(F.array_max(F.transform("spans", lambda s: s.score)), F.lit(0.0)).alias("score"))
