@@ -35,7 +35,7 @@ def test_notices_are_found_with_changes(spark):
     got = found(spark, ["some text " + notice, "a " + changed, shortened, " ".join(words[:10]), halves, "b " + notice + " and " + notice])
     assert [[(s.label, s.first_word) for s in got[k].spans] for k in range(6)] == [
         [("bsd", 2)], [("bsd", 1)], [("bsd", 0)], [], [], [("bsd", 1), ("bsd", 2 + len(words))]]
-    assert got[0].spans[0].score == 1 and 0.8 <= got[1].spans[0].score < 1
+    assert got[0].spans[0].score == 1 and 0.8 <= got[2].spans[0].score < 1
 
 
 def test_repeated_ids_and_empty_tables(spark):
