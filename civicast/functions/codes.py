@@ -1,4 +1,6 @@
-"""Expressions that clean the raw request columns."""
+"""Expressions that clean the raw request columns.
+
+Those that views use are SQL text, so that views and DataFrames share them."""
 
 from __future__ import annotations
 
@@ -21,38 +23,37 @@ OTHER_GROUP_AGENCIES = (
 )
 
 
-def canonical_code(col: Column, rules=AGENCY_CODE_RULES) -> Column:
-    """Map a raw code through ordered (kind, value, code) rules; unmatched values
-    and NULL pass through unchanged. Matching is exact and case-sensitive."""
-    expr = None
-    for kind, value, code in rules:
-        cond = col.like(value) if kind == "like" else (col == F.lit(value))
-        expr = F.when(cond, F.lit(code)) if expr is None else expr.when(cond, F.lit(code))
-    return expr.otherwise(col) if expr is not None else col
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def canonical_code(code: str, rules=AGENCY_CODE_RULES) -> str:
+    """SQL that maps a raw code through ordered (kind, value, code) rules.
+
+    Unmatched values and NULL pass through unchanged. Matching is exact and case-sensitive."""
+    operators = {"like": "LIKE", "equals": "="}
+    cases = " ".join(f"WHEN {code} {operators[kind]} {_text(value)} THEN {_text(new)}" for kind, value, new in rules)
+    return f"CASE {cases} ELSE {code} END"
 
 
-def bucket_code(col: Column, patterns=(SPECIAL_ENFORCEMENT_PATTERN,),
-                members=OTHER_GROUP_AGENCIES, bucket: str = "OTHER") -> Column:
-    """Fold values matching any LIKE pattern or listed value into one bucket."""
-    cond = col.isin(list(members))
-    for p in patterns:
-        cond = cond | col.like(p)
-    return F.when(cond, F.lit(bucket)).otherwise(col)
+def bucket_code(code: str, patterns=(SPECIAL_ENFORCEMENT_PATTERN,),
+                members=OTHER_GROUP_AGENCIES, bucket: str = "OTHER") -> str:
+    """SQL that folds values matching any LIKE pattern or listed value into one bucket."""
+    rules = [*(("like", p, bucket) for p in patterns), *(("equals", m, bucket) for m in members)]
+    return canonical_code(code, rules)
 
 
-def category_slug(prefix: Column, text: Column) -> Column:
-    """`prefix-text` in lower case: the text keeps only ASCII letters, digits and
+def category_slug(prefix: str, text: str) -> str:
+    """SQL for `prefix-text` in lower case: the text keeps only ASCII letters, digits and
     spaces, each space becoming '-'. NULL when either part is NULL."""
-    cleaned = F.replace(F.regexp_replace(F.lower(text), r"[^a-zA-Z0-9 ]", ""), F.lit(" "), F.lit("-"))
-    return F.concat(F.lower(prefix), F.lit("-"), cleaned)
+    return f"concat(lower({prefix}), '-', replace(regexp_replace(lower({text}), '[^a-zA-Z0-9 ]', ''), ' ', '-'))"
 
 
-def hours_between(start: Column, end: Column) -> Column:
-    """Whole hours from start to end, truncated toward zero; NULL if either is NULL.
+def hours_between(start: str, end: str) -> str:
+    """SQL for whole hours from start to end, truncated toward zero; NULL if either is NULL.
 
     Elapsed time counts, so clock changes of the session's zone make no difference."""
-    micros = F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))
-    return F.call_function("div", micros, F.lit(3_600_000_000))
+    return f"(unix_micros(CAST({end} AS timestamp)) - unix_micros(CAST({start} AS timestamp))) div 3600000000"
 
 
 def trim_space(col: Column) -> Column:

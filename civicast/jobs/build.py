@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicast.jobs.project import Project
 from civicast.ml.lifecycle import utc_now
-from civicast.plans import daily, forecast, insights, rollups
-from civicast.sources.tables import check_not_null, publish_view
+from civicast.plans import daily, insights, rollups
+from civicast.sources.tables import check_not_null
 
 LOG = logging.getLogger(__name__)
 
@@ -23,17 +23,14 @@ def build_datasets(spark: SparkSession, data_dir: str, generator=insights.offlin
     p = Project(spark, data_dir, reuse=False)
     built: list[tuple[str, str, DataFrame]] = []
 
-    def view(name: str, df: DataFrame):
-        built.append((name, "view", publish_view(df, name)))
-
     def table(name: str, df: DataFrame) -> DataFrame:
         stored = p.store(name, df)
         built.append((name, "table", stored))
         return stored
 
-    view("clean_service_requests", p.clean())
-    view("us_holidays", p.us_holidays())
-    view("zip_census_passthrough", p.zip_census())
+    built.append(("clean_service_requests", "view", p.clean()))
+    built.append(("us_holidays", "view", p.us_holidays()))
+    built.append(("zip_census_passthrough", "view", p.zip_census()))
     built.append(("calendar_holiday_days", "table", p.calendar()))
     city = p.citywide_daily()
     built.append(("citywide_daily_metrics", "table", city))
@@ -46,8 +43,7 @@ def build_datasets(spark: SparkSession, data_dir: str, generator=insights.offlin
     table("agency_weekly_metrics", rollups.agency_weekly_metrics(agency))
     monthly = table("citywide_monthly_metrics", rollups.citywide_monthly_metrics(agency))
     table("agency_monthly_metrics", rollups.agency_monthly_metrics(agency))
-    view("agency_daily_forecast_report",
-         forecast.agency_daily_forecast_report(p.source("agency_daily_predictions"), agency))
+    built.append(("agency_daily_forecast_report", "view", p.forecast_report()))
     calls = os.path.join(p.out_dir, "monthly_insights_calls", uuid.uuid4().hex)
     table("monthly_insights", insights.generate_insights(insights.monthly_insight_payloads(monthly),
                                                          utc_now(), generator, calls_dir=calls))

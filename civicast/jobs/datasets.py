@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from civicast.plans import analytics, daily, forecast, rollups, staging
 from civicast.jobs.project import Project
 from civicast.ml.spec import FEATURE_SETS
-from civicast.sources.tables import check_not_null, publish_view
+from civicast.sources.tables import check_not_null
 
 
 # staging ---------------------------------------------------------------------
@@ -141,9 +141,7 @@ def latest_agency_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agency_daily_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast report view: latest predictions against actuals and baselines."""
-    p = Project(spark, data_dir)
-    report = forecast.agency_daily_forecast_report(p.source("agency_daily_predictions"), p.agency_daily())
-    return publish_view(report, "agency_daily_forecast_report")
+    return Project(spark, data_dir).forecast_report()
 
 
 def seasonal_baseline_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,16 +151,12 @@ def seasonal_baseline_forecast_errors(spark: SparkSession, data_dir: str) -> Dat
 
 def forecast_error_summary_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly forecast accuracy per agency."""
-    p = Project(spark, data_dir)
-    report = forecast.agency_daily_forecast_report(p.source("agency_daily_predictions"), p.agency_daily())
-    return forecast.forecast_error_summary(report, "month_date")
+    return forecast.forecast_error_summary(Project(spark, data_dir).forecast_report(), "month_date")
 
 
 def forecast_error_summary_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly forecast accuracy per agency."""
-    p = Project(spark, data_dir)
-    report = forecast.agency_daily_forecast_report(p.source("agency_daily_predictions"), p.agency_daily())
-    return forecast.forecast_error_summary(report, "week_date")
+    return forecast.forecast_error_summary(Project(spark, data_dir).forecast_report(), "week_date")
 
 
 def prediction_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,9 +166,7 @@ def prediction_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_intervals_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 90% range around each next-day forecast, from the agency's earlier errors."""
-    p = Project(spark, data_dir)
-    return forecast.forecast_intervals(
-        forecast.agency_daily_forecast_report(p.source("agency_daily_predictions"), p.agency_daily()))
+    return forecast.forecast_intervals(Project(spark, data_dir).forecast_report())
 
 
 def forecast_next_four_weeks(spark: SparkSession, data_dir: str) -> DataFrame:

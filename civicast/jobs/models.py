@@ -21,7 +21,8 @@ from civicast.jobs.project import Project
 from civicast.ml import lifecycle
 from civicast.ml.spec import AGENCY_NEXT_DAY, CITYWIDE_NEXT_DAY, DEFAULT_SPECS, ModelSpec, select_specs
 from civicast.plans import daily, forecast
-from civicast.sources.tables import PREDICTION_SCHEMA, path_exists, publish_view, read_log, scan_source
+from civicast.sources.tables import PREDICTION_SCHEMA, path_exists, read_log, scan_source
+from civicast.sources.versions import read_table, relation
 
 STEPS = ("train", "validate", "predict")
 
@@ -200,9 +201,10 @@ def own_model_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions against actual counts and baselines; exposed as a view."""
     run_models(spark, data_dir, specs=(AGENCY_NEXT_DAY,))
     project = Project(spark, data_dir)
-    predictions = spark.read.parquet(project.path(AGENCY_NEXT_DAY.prediction_table))
-    return publish_view(forecast.agency_daily_forecast_report(predictions, project.agency_daily()),
-                        "own_model_forecast_report")
+    project.agency_daily()
+    return project.view("own_model_forecast_report", forecast.FORECAST_REPORT,
+                        predictions=relation(project.path(AGENCY_NEXT_DAY.prediction_table)),
+                        daily=relation(project.path("agency_daily_metrics")))
 
 
 def backtest_spec(year: int) -> ModelSpec:
@@ -227,7 +229,7 @@ def backtest_next_day_model(spark: SparkSession, data_dir: str) -> DataFrame:
         run_models(spark, data_dir, specs=specs, parallel=len(specs))
     predictions = spark.createDataFrame([], PREDICTION_SCHEMA)
     for spec in specs:
-        predictions = predictions.unionByName(spark.read.parquet(store.project.path(spec.prediction_table)))
+        predictions = predictions.unionByName(read_table(spark, store.project.path(spec.prediction_table)))
     return forecast.backtest_errors(features, predictions)
 
 

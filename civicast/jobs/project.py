@@ -12,13 +12,16 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicast.plans import calendar as cal_plan
-from civicast.plans import daily, staging
+from civicast.plans import daily, forecast, staging
 from civicast.session import warehouse_dir
-from civicast.sources.tables import publish_view, scan_source, write_table
+from civicast.sources.tables import publish_view, raw_relation, scan_source, table_path
+from civicast.sources.versions import exists, read_table, relation, replace_table
 
 
 def output_dir(spark: SparkSession, data_dir: str) -> str:
@@ -34,20 +37,23 @@ def output_dir(spark: SparkSession, data_dir: str) -> str:
 _BUILT: dict[tuple[str, str], tuple] = {}
 
 
-def input_signature(spark: SparkSession, paths: list[str]) -> tuple:
-    """Size and modification time of each input path (files or folders)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
-    for p in paths:
-        hp = jvm.org.apache.hadoop.fs.Path(p)
-        fs = hp.getFileSystem(conf)
-        if not fs.exists(hp):
-            out.append((p, None))
-            continue
-        status = fs.getFileStatus(hp)
-        out.append((p, fs.getContentSummary(hp).getLength(), status.getModificationTime()))
-    return tuple(out)
+def input_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """Data files of a raw table, each with a mark that changes when the file does."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = {}
+    if fs.exists(place):
+        listed = fs.listFiles(place, True)
+        while listed.hasNext():
+            status = listed.next()
+            file = status.getPath().toString()
+            if not any(part[:1] in ("_", ".") for part in file[len(path):].split("/")):
+                found[file] = f"{file}|{status.getLen()}|{status.getModificationTime()}"
+    return found
+
+
+# The same mark as a column of the scanned rows.
+SOURCE_FILE = "concat_ws('|', _metadata.file_path, _metadata.file_size, unix_millis(_metadata.file_modification_time))"
 
 
 class Project:
@@ -74,9 +80,9 @@ class Project:
             self._memo[name] = build()
         return self._memo[name]
 
-    def store(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    def store(self, name: str, df: DataFrame) -> DataFrame:
         """Replace the stored table `name` with `df` and return it read back."""
-        out = write_table(df, self.path(name), partition_by)
+        out = replace_table(df, self.path(name))
         self._memo[name] = out
         return out
 
@@ -84,40 +90,77 @@ class Project:
     def requests(self) -> DataFrame:
         return self.source("service_requests")
 
+    def view(self, name: str, query: str, **relations: str) -> DataFrame:
+        """Publish SQL text over named relations; files added later show in the next read."""
+        return self._once(name, lambda: publish_view(self.spark, name, query.format(**relations)))
+
+    def raw(self, name: str) -> str:
+        return raw_relation(self.data_dir, name)
+
     def clean(self) -> DataFrame:
-        return self._once("clean_service_requests", lambda: publish_view(
-            staging.clean_service_requests(self.requests()), "clean_service_requests"))
+        return self.view("clean_service_requests", staging.CLEAN_SERVICE_REQUESTS, requests=self.raw("service_requests"))
 
     def us_holidays(self) -> DataFrame:
-        return self._once("us_holidays", lambda: publish_view(
-            staging.us_holidays(self.source("holidays")), "us_holidays"))
+        return self.view("us_holidays", staging.US_HOLIDAYS, holidays=self.raw("holidays"))
 
     def zip_census(self) -> DataFrame:
-        return self._once("zip_census_passthrough", lambda: publish_view(
-            staging.zip_census_passthrough(self.source("zip_census")), "zip_census_passthrough"))
+        return self.view("zip_census_passthrough", staging.ZIP_CENSUS, zips=self.raw("zip_census"))
+
+    def forecast_report(self) -> DataFrame:
+        """The forecast report over the logged predictions and whatever agency panel is stored when it is read."""
+        self.agency_daily()
+        return self.view("agency_daily_forecast_report", forecast.FORECAST_REPORT,
+                         predictions=self.raw("agency_daily_predictions"), daily=relation(self.path("agency_daily_metrics")))
 
     # stored intermediates ---------------------------------------------
     def stored_once(self, name: str, build, inputs: tuple[str, ...]) -> DataFrame:
         """The stored table `name`, built and written only when it was not
         built in this process from the same raw inputs (same sizes and times)."""
         def make():
-            from civicast.sources.tables import table_path
-            sig = input_signature(self.spark, [table_path(self.data_dir, i) for i in inputs])
+            marks = tuple(sorted(m for i in inputs for m in input_files(self.spark, table_path(self.data_dir, i)).values()))
             key = (self.spark.sparkContext.applicationId, self.path(name))
-            if self.reuse and _BUILT.get(key) == sig:
-                from civicast.sources.tables import path_exists
-                if path_exists(self.spark, os.path.join(self.path(name), "_SUCCESS")):
-                    return self.spark.read.parquet(self.path(name))
+            if self.reuse and _BUILT.get(key) == marks and exists(self.spark, self.path(name)):
+                return read_table(self.spark, self.path(name))
             out = self.store(name, build())
-            _BUILT[key] = sig
+            _BUILT[key] = marks
             return out
         return self._once(name, make)
 
+    def request_counts(self) -> DataFrame:
+        """Stored requests per agency, complaint slug and day, kept per source file.
+
+        Only files that are new or changed since the last call are read. Counts
+        of files that are gone leave."""
+        def refresh() -> DataFrame:
+            path, table = self.path("request_counts"), table_path(self.data_dir, "service_requests")
+            files = input_files(self.spark, table)
+            stored, counted = None, set()
+            if exists(self.spark, path):
+                stored = read_table(self.spark, path)
+                counted = {r.source_file for r in stored.select("source_file").distinct().collect()}
+            new = [file for file, mark in files.items() if mark not in counted]
+            gone = counted - set(files.values())
+            if stored is not None and not new and not gone:
+                return stored
+            if len(new) == len(files):
+                stored, raw = None, self.requests()
+            else:
+                raw = self.spark.read.option("basePath", table).parquet(*new) if new else None
+            parts = []
+            if stored is not None:
+                left = self.spark.createDataFrame([(m,) for m in gone], "source_file string")
+                parts.append(stored.join(left, "source_file", "left_anti") if gone else stored)
+            if raw is not None:
+                # The cleaned columns are added first, so that only the counted columns are read.
+                parts.append(daily.request_counts(staging.clean_service_requests(raw), F.expr(SOURCE_FILE).alias("source_file")))
+            return self.store("request_counts", reduce(DataFrame.unionByName, parts))
+        return self._once("request_counts", refresh)
+
     def calendar(self) -> DataFrame:
         """The daily holiday calendar, stored: it is read by every panel, both
         for its bounds and as the broadcast side of the calendar join."""
         return self.stored_once("calendar_holiday_days", lambda: cal_plan.calendar_holiday_days(
-            self.requests(), self.us_holidays()), ("service_requests", "holidays"))
+            self.request_counts(), self.us_holidays()), ("service_requests", "holidays"))
 
     def _panel(self, name: str, build, keys: tuple[str, ...] = (), sort: bool = True) -> DataFrame:
         """A daily panel, stored once and reused by every dataset that reads it.
@@ -126,7 +169,7 @@ class Project:
         Parquet row groups carry tight date ranges and date filters of the
         readers (training years, scoring years) skip the rest."""
         def make() -> DataFrame:
-            panel = build(self.clean(), self.calendar())
+            panel = build(self.request_counts(), self.calendar())
             return panel.sortWithinPartitions(*keys, "asof_date") if sort else panel
         return self.stored_once(name, make, ("service_requests", "holidays"))
 

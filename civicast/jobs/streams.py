@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civicast.jobs.project import Project
+from civicast.sources.tables import REQUEST_SCHEMA
+from civicast.sources.versions import read_table
 from civicast.streaming import requests as rs
 
 
@@ -28,7 +30,7 @@ def streaming_agency_daily_counts(spark: SparkSession, data_dir: str) -> DataFra
     """Per-agency daily counts maintained from the request stream."""
     table, ckpt = _paths(spark, data_dir, "streaming_agency_daily_counts")
     rs.agency_daily_counts_stream(rs.request_stream(spark, data_dir), table, ckpt)
-    return spark.read.parquet(table)
+    return read_table(spark, table)
 
 
 def streaming_open_requests_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,4 +44,4 @@ def streaming_request_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current version of every request, upserted batch by batch."""
     table, ckpt = _paths(spark, data_dir, "streaming_request_upsert")
     rs.upsert_stream(rs.request_stream(spark, data_dir), table, ckpt)
-    return rs.read_upserted(spark, table)
+    return read_table(spark, table, REQUEST_SCHEMA)

@@ -33,8 +33,8 @@ def agency_code_mapping_audit(requests: DataFrame) -> DataFrame:
     """Each raw agency value (exact text, NULL as one group) with its canonical
     code, group and row count."""
     return (requests.groupBy("agency").agg(F.count(F.lit(1)).alias("rows"))
-            .select("agency", canonical_code(F.col("agency")).alias("agency_code"),
-                    bucket_code(F.col("agency")).alias("agency_group_code"), "rows"))
+            .select("agency", F.expr(canonical_code("agency")).alias("agency_code"),
+                    F.expr(bucket_code("agency")).alias("agency_group_code"), "rows"))
 
 
 def complaint_slug_catalog(clean: DataFrame) -> DataFrame:

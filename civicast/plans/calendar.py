@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicast.functions.dates import calendar_ordinals, date_parts, trig_encode, utc_date
+from civicast.functions.dates import calendar_ordinals, date_parts, trig_encode
 from civicast.operators.panel import date_spine
 
 CALENDAR_COLUMNS = [
@@ -41,12 +41,12 @@ def holiday_days(holidays: DataFrame, days: DataFrame) -> DataFrame:
                     F.explode(F.sequence("lo", "hi")).alias("asof_date"))
 
 
-def calendar_holiday_days(requests: DataFrame, holidays: DataFrame) -> DataFrame:
-    """One row per day from the first to the last request date (UTC).
+def calendar_holiday_days(counts: DataFrame, holidays: DataFrame) -> DataFrame:
+    """One row per day from the first to the last `asof_date` of the request counts.
 
     The day's holiday is the covering holiday nearest in days, ties to the
     earlier date; `holidays` should already hold one holiday per date."""
-    days = date_spine(requests.select(utc_date(F.col("created_date")).alias("d")), "d")
+    days = date_spine(counts, "asof_date")
     covered = holiday_days(holidays, days)
     matched = days.join(covered, "asof_date", "left")
     w = Window.partitionBy("asof_date").orderBy(

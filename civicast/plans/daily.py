@@ -1,8 +1,7 @@
 """Gap-free daily series at any grain and the zero-filled feature tables.
 
 `daily_metrics` is one function for the citywide, per-agency and per-agency-
-and-complaint series: events are reduced to daily counts per key (partial
-aggregation before the only shuffle of the raw events), the counts are laid
+and-complaint series: stored daily counts are summed per key and laid
 over a dense key x day grid, the calendar is attached, and 43 rolling
 statistics plus 17 ratios are added in one pass per series.
 
@@ -13,7 +12,7 @@ never reaches the window stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicast.functions.arith import pct_change, safe_div
@@ -80,38 +79,48 @@ def metric_columns() -> list[str]:
     return names
 
 
-def daily_counts(events: DataFrame, keys: list[str], distinct_of: str | None = None) -> DataFrame:
-    """Rows per key and UTC day of `created_date` (`requests`), optionally with
-    the exact number of distinct non-NULL `distinct_of` values
-    (`complaint_types`). Spark combines partial counts on the map side, so
-    hot keys are reduced before the shuffle."""
-    aggs = [F.count(F.lit(1)).alias("requests")]
+COUNT_KEYS = ["agency_code", "complaint_type_normalized"]
+
+
+def request_counts(clean: DataFrame, *also: Column) -> DataFrame:
+    """Cleaned requests per agency, complaint slug and UTC day of `created_date`.
+
+    All daily series, key lists and calendar bounds derive from these counts.
+    Spark combines partial counts on the map side, so hot keys are reduced
+    before the only shuffle that the raw rows need."""
+    return clean.groupBy(*also, *COUNT_KEYS, utc_date(F.col("created_date")).alias("asof_date")).agg(
+        F.count(F.lit(1)).alias("requests"))
+
+
+def daily_counts(counts: DataFrame, keys: list[str], distinct_of: str | None = None) -> DataFrame:
+    """Requests per key and day, optionally with the exact number of distinct
+    non-NULL `distinct_of` values (`complaint_types`)."""
+    aggs = [F.sum("requests").alias("requests")]
     if distinct_of:
         aggs.append(F.count_distinct(F.col(distinct_of)).alias("complaint_types"))
-    day = utc_date(F.col("created_date")).alias("asof_date")
-    return events.groupBy(*[F.col(k) for k in keys], day).agg(*aggs)
+    return counts.groupBy(*keys, "asof_date").agg(*aggs)
 
 
-def daily_metrics(events: DataFrame, calendar: DataFrame, keys: list[str],
+def daily_metrics(counts: DataFrame, calendar: DataFrame, keys: list[str],
                   with_trig: bool = True, with_distinct: bool = True) -> DataFrame:
     """Dense daily series per `keys` over every calendar day, with features.
 
-    `events` are cleaned requests. The key list is the distinct non-NULL
+    `counts` come from `request_counts`. The key list is the distinct non-NULL
     first key (and the remaining keys as they are), paired with the whole
     calendar, days before a key's first event included. A NULL secondary key
     stays in the list but never matches a count (plain equality), so its
     series is all zeros. With no keys, NULL-agency events count too."""
     distinct_of = "complaint_type_normalized" if with_distinct else None
-    counts = daily_counts(events, keys, distinct_of)
+    series = daily_counts(counts, keys, distinct_of)
     fill = {"requests": 0}
     if with_distinct:
         fill["complaint_types"] = 0
     if keys:
-        key_list = events.where(F.col(keys[0]).isNotNull()).select(*keys).distinct()
+        key_list = counts.where(F.col(keys[0]).isNotNull()).select(*keys).distinct()
         grid = key_date_grid(key_list, calendar)
     else:
         grid = calendar.select("asof_date")
-    panel = densify(grid, counts, keys + ["asof_date"], fill)
+    panel = densify(grid, series, keys + ["asof_date"], fill)
     cal_cols = CALENDAR_FEATURES + (TRIG_FEATURES if with_trig else [])
     # The calendar holds one row per day of the span, a few thousand rows even
     # over decades, so it is broadcast to the panel instead of shuffling it.
@@ -123,20 +132,20 @@ def daily_metrics(events: DataFrame, calendar: DataFrame, keys: list[str],
     return panel.select(*keys, *cal_cols, *counts_cols, *metric_columns())
 
 
-def citywide_daily_metrics(clean: DataFrame, calendar: DataFrame) -> DataFrame:
+def citywide_daily_metrics(counts: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per calendar day over all requests, NULL agencies included."""
-    return daily_metrics(clean, calendar, [])
+    return daily_metrics(counts, calendar, [])
 
 
-def agency_daily_metrics(clean: DataFrame, calendar: DataFrame) -> DataFrame:
+def agency_daily_metrics(counts: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per non-NULL agency_code and calendar day."""
-    return daily_metrics(clean, calendar, ["agency_code"])
+    return daily_metrics(counts, calendar, ["agency_code"])
 
 
-def complaint_type_daily_metrics(clean: DataFrame, calendar: DataFrame) -> DataFrame:
+def complaint_type_daily_metrics(counts: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per agency_code, complaint slug and calendar day (no trig
     encodings, no distinct count)."""
-    return daily_metrics(clean, calendar, ["agency_code", "complaint_type_normalized"],
+    return daily_metrics(counts, calendar, ["agency_code", "complaint_type_normalized"],
                          with_trig=False, with_distinct=False)
 
 

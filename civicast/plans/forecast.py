@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicast.functions.arith import safe_div
-from civicast.functions.dates import month_start, week_start
 from civicast.operators.topk import pick_greatest
 
 PREDICTION_COLUMNS = [
@@ -34,23 +33,41 @@ def with_seasonal_baseline(agency_daily: DataFrame) -> DataFrame:
             .withColumn("baseline_tomorrow", F.lead("baseline_today", 1).over(w)))
 
 
-def error_columns(predicted: str, actual: str, suffix: str, pct: bool = True) -> dict:
-    """Signed and absolute error of a forecast against an actual, and both
-    relative to the actual (NULL at 0)."""
+def error_columns(predicted: str, actual: str, suffix: str) -> dict:
+    """Signed, absolute and relative absolute error (NULL at 0) of a forecast against an actual."""
     err = F.col(predicted).cast("double") - F.col(actual).cast("double")
-    out = {f"error_{suffix}": err, f"abs_error_{suffix}": F.abs(err)}
-    if pct:
-        out[f"pct_error_{suffix}"] = safe_div(err, F.col(actual))
-    out[f"abs_pct_error_{suffix}"] = safe_div(F.abs(err), F.col(actual))
-    return out
-
-
-REPORT_COLUMNS = PREDICTION_COLUMNS + [
-    "week_date", "month_date", "requests_today", "baseline_today", "predicted_requests_today",
-    "predicted_requests_tomorrow", "baseline_tomorrow", "requests_tomorrow",
-    "error_today", "abs_error_today", "pct_error_today", "abs_pct_error_today",
-    "error_tomorrow", "abs_error_tomorrow", "pct_error_tomorrow", "abs_pct_error_tomorrow",
-]
+    return {f"error_{suffix}": err, f"abs_error_{suffix}": F.abs(err),
+            f"abs_pct_error_{suffix}": safe_div(F.abs(err), F.col(actual))}
+
+
+def _error_sql(day: str) -> str:
+    """Signed and absolute error of the prediction for a day, and both relative to the actual (NULL at 0)."""
+    error = f"(CAST(predicted_requests_{day} AS double) - requests_{day})"
+    actual = f"nullif(requests_{day}, 0)"
+    return (f"{error} AS error_{day}, abs({error}) AS abs_error_{day}, "
+            f"{error} / {actual} AS pct_error_{day}, abs({error}) / {actual} AS abs_pct_error_{day}")
+
+
+# The newest prediction per agency and day is the greatest struct, combined on the map side.
+FORECAST_REPORT = f"""
+WITH latest AS (
+    SELECT agency_code, asof_date, best.* FROM (
+        SELECT agency_code, asof_date, max(struct(predicted_at, model_run_id, predicted_requests_next_1day, model_name,
+                                                  model_version, model_id, model_type)) AS best
+        FROM {{predictions}} GROUP BY agency_code, asof_date)),
+daily AS (
+    SELECT agency_code, asof_date, requests, requests_next_1day, avg_requests_last_28day_dow AS baseline_today,
+           lead(avg_requests_last_28day_dow) OVER (PARTITION BY agency_code ORDER BY asof_date) AS baseline_tomorrow
+    FROM {{daily}}),
+joined AS (
+    SELECT {", ".join(PREDICTION_COLUMNS)},
+           date_sub(asof_date, dayofweek(asof_date) - 1) AS week_date, trunc(asof_date, 'month') AS month_date,
+           requests AS requests_today, baseline_today,
+           lag(predicted_requests_next_1day) OVER (PARTITION BY agency_code ORDER BY asof_date) AS predicted_requests_today,
+           predicted_requests_next_1day AS predicted_requests_tomorrow, baseline_tomorrow,
+           requests_next_1day AS requests_tomorrow
+    FROM latest JOIN daily USING (agency_code, asof_date))
+SELECT *, {_error_sql("today")}, {_error_sql("tomorrow")} FROM joined"""
 
 
 def agency_daily_forecast_report(predictions: DataFrame, agency_daily: DataFrame) -> DataFrame:
@@ -58,21 +75,7 @@ def agency_daily_forecast_report(predictions: DataFrame, agency_daily: DataFrame
 
     The prediction for tomorrow is this row's; the prediction for today is
     the previous joined row's, whatever the gap (NULL on the first)."""
-    latest = latest_agency_predictions(predictions)
-    daily = with_seasonal_baseline(agency_daily)
-    joined = latest.join(daily, ["agency_code", "asof_date"], "inner")
-    w = Window.partitionBy("agency_code").orderBy("asof_date")
-    out = joined.withColumns({
-        "week_date": week_start(F.col("asof_date")),
-        "month_date": month_start(F.col("asof_date")),
-        "requests_today": F.col("requests"),
-        "requests_tomorrow": F.col("requests_next_1day"),
-        "predicted_requests_tomorrow": F.col("predicted_requests_next_1day"),
-        "predicted_requests_today": F.lag("predicted_requests_next_1day", 1).over(w),
-    })
-    out = out.withColumns(error_columns("predicted_requests_today", "requests_today", "today"))
-    out = out.withColumns(error_columns("predicted_requests_tomorrow", "requests_tomorrow", "tomorrow"))
-    return out.select(*REPORT_COLUMNS)
+    return predictions.sparkSession.sql(FORECAST_REPORT, predictions=predictions, daily=agency_daily)
 
 
 def seasonal_baseline_forecast_errors(agency_daily: DataFrame, start: str = "2021-01-01") -> DataFrame:
@@ -82,8 +85,8 @@ def seasonal_baseline_forecast_errors(agency_daily: DataFrame, start: str = "202
     filter cannot cut it short."""
     daily = with_seasonal_baseline(agency_daily).where(F.col("asof_date") >= F.lit(start).cast("date"))
     out = daily.withColumns({"requests_today": F.col("requests"), "requests_tomorrow": F.col("requests_next_1day")})
-    out = out.withColumns(error_columns("baseline_today", "requests_today", "today", pct=False))
-    out = out.withColumns(error_columns("baseline_tomorrow", "requests_tomorrow", "tomorrow", pct=False))
+    out = out.withColumns(error_columns("baseline_today", "requests_today", "today"))
+    out = out.withColumns(error_columns("baseline_tomorrow", "requests_tomorrow", "tomorrow"))
     return out.select("agency_code", "asof_date", "requests_today", "requests_tomorrow", "baseline_today",
                       "baseline_tomorrow", "error_today", "abs_error_today", "abs_pct_error_today",
                       "error_tomorrow", "abs_error_tomorrow", "abs_pct_error_tomorrow")

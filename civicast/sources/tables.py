@@ -1,19 +1,20 @@
 """Sources and sinks.
 
-Raw inputs are Parquet tables in one folder, one `<name>.parquet` each. Tables
-the library builds are Parquet folders replaced in full; run logs are Parquet
-folders partitioned by model id so one id's rows are replaced alone."""
+Raw inputs are Parquet tables in one folder, one `<name>.parquet` each. Views are
+SQL text over them. Run logs keep the rows of each model id in a part of their
+own, so one id's rows are replaced alone."""
 
 from __future__ import annotations
 
 import os
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, DoubleType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
+from civicast.sources import versions
+
 _TYPES = {"bigint": LongType(), "string": StringType(), "double": DoubleType(), "date": DateType(),
           "timestamp": TimestampType(), "boolean": BooleanType()}
 
@@ -42,10 +43,6 @@ PREDICTION_SCHEMA = schema_of(
     "model_name string, model_version string, model_id string, model_type string, predicted_at timestamp")
 
 
-# Threads of one process take turns on the logs: two writers would clear each other's temporary files.
-_LOG_WRITES = Lock()
-
-
 def table_path(base: str, name: str) -> str:
     """Location of a raw table inside a data folder."""
     return os.path.join(base, f"{name}.parquet")
@@ -56,21 +53,15 @@ def scan_source(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose a query by name; it is recomputed on every read."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+def raw_relation(base: str, name: str) -> str:
+    """A named raw table as SQL text that lists its files on every read."""
+    return "parquet.`" + table_path(base, name).replace("`", "``") + "`"
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at `path` with the query result and return it read back.
-
-    Reading back cuts the lineage, so later jobs reuse the stored rows."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+def publish_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Expose SQL text by name. Spark stores the text and analyses it anew on every read."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {query}")
+    return spark.table(name)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -88,33 +79,26 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_by: list[str]) -> StructType:
-    """Create a log table if missing; return the full schema to read it with.
-
-    New columns need no rewrite: old files read NULL there when the table is
-    read with the full schema."""
-    if not path_exists(spark, path):
-        spark.createDataFrame([], schema).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    return schema
+def ensure_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Create a log table without rows if there is none, and return its rows read with the full schema."""
+    if not versions.exists(spark, path):
+        versions.create_table(spark, path)
+    return versions.read_table(spark, path, schema)
 
 
 def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a log table with its declared schema (missing columns read NULL)."""
-    return spark.read.schema(schema).parquet(path)
+    """Read a log table with its declared schema: columns that older rows lack read NULL, and no log is an empty one."""
+    return versions.read_table(spark, path, schema) if versions.exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def replace_by_key(df: DataFrame, path: str, key: str, schema: StructType) -> DataFrame:
     """Replace the rows of the key values present in `df`, leaving other keys.
 
-    The rows are computed before anything is replaced, then the key's
-    partition is overwritten (dynamic partition overwrite); other partitions
-    are not touched. Writing the same rows again gives the same table."""
-    spark = df.sparkSession
-    rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    with _LOG_WRITES:
-        ensure_table(spark, path, schema, [key])
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path)
-    return read_log(spark, path, schema)
+    The change takes effect in one step once all rows are written, whatever else
+    writes to the log. Writing the same rows again gives the same table."""
+    rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], F.col(key).alias("part"))
+    versions.replace_parts(rows, path, "part")
+    return read_log(df.sparkSession, path, schema)
 
 
 def check_not_null(df: DataFrame, col: str) -> DataFrame:

@@ -9,23 +9,29 @@ restart after a stop resumes where the last committed batch ended.
 - `agency_daily_counts_stream`: a stateful aggregation per agency and day
   (state held by Spark's state store and restored from the checkpoint); each
   batch replaces the count table with the full, current counts.
-- `open_requests_stream` and `upsert_stream`: each batch is reduced to one row
-  per request and stored in a folder of its own; readers merge the batches.
-  Replaying a batch replaces its folder only, so a stop neither loses nor
-  double counts rows.
+- `upsert_stream` and `open_requests_stream`: each batch is merged into a table
+  with one row per request. Requests are stored in parts by id, and ids rise with
+  time, so a batch rewrites the newest parts and those of its late rows only.
+
+Tables are switched to a new version once it is written, so readers find a whole
+table at any time. Merging the same rows again changes nothing, so a batch that
+runs again after a stop neither loses nor double counts rows.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from civicast.functions.dates import utc_date
 from civicast.plans.analytics import latest_request_versions
 from civicast.plans.staging import clean_service_requests
-from civicast.sources.tables import REQUEST_SCHEMA, is_folder, table_path
+from civicast.sources import versions
+from civicast.sources.tables import REQUEST_SCHEMA, is_folder, read_log, schema_of, table_path
+
 
 def request_stream(spark: SparkSession, folder: str, pattern: str = "service_requests*.parquet",
                    files_per_batch: int | None = None) -> DataFrame:
@@ -74,7 +80,7 @@ def agency_daily_counts_stream(stream: DataFrame, table: str, checkpoint: str, a
     """Keep the count table current: each batch writes the whole result (one
     row per agency and day, small), so late rows update their day."""
     def write(batch: DataFrame, batch_id: int):
-        batch.write.mode("overwrite").parquet(table)
+        versions.replace_table(batch, table)
     writer = (agency_daily_counts(stream).writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint).foreachBatch(write))
     return _run(writer, available_now)
@@ -82,26 +88,41 @@ def agency_daily_counts_stream(stream: DataFrame, table: str, checkpoint: str, a
 
 # per-request tables --------------------------------------------------------------------
 
-def _keep_batch(rows: DataFrame, table: str, batch_id: int) -> None:
-    """Store a batch in a folder of its own, replacing what a stopped attempt left there.
+# Request ids in one part of a table.
+IDS_PER_PART = 1 << 22
+
+
+def _part() -> Column:
+    """The part of a table that a request belongs to; rows without an id share one."""
+    return F.coalesce(F.floor(F.col("unique_key") / IDS_PER_PART), F.lit(-1))
 
-    Earlier batches are never touched, so a stop at any point loses nothing."""
-    rows.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+def _merge(batch: DataFrame, table: str, reduce, schema: StructType) -> list[int]:
+    """Merge a batch into a table with one row per request; return the parts that changed.
+
+    `reduce` makes one row per request of stored and new rows."""
+    spark = batch.sparkSession
+    base, _ = versions.current(spark, table)
+    parts = [r.part for r in batch.select(_part().alias("part")).distinct().collect()]
+    if parts:
+        stored = versions.read_parts(spark, table, "part", parts, schema)
+        merged = reduce(stored.unionByName(batch)).repartitionByRange("unique_key")
+        versions.replace_parts(merged.withColumn("part", _part()), table, "part", base)
+    return parts
 
 
 def upsert_stream(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
-    """Keep each batch's current request versions; `read_upserted` merges them."""
+    """Keep the current version of every request, the one that `latest_request_versions`
+    would choose among all rows seen so far."""
     def write(batch: DataFrame, batch_id: int):
-        _keep_batch(latest_request_versions(batch), table, batch_id)
+        _merge(batch, table, latest_request_versions, REQUEST_SCHEMA)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _run(writer, available_now)
 
 
-def read_upserted(spark: SparkSession, table: str) -> DataFrame:
-    """The current version of every request (the one `latest_request_versions`
-    would choose among all rows seen so far)."""
-    return latest_request_versions(spark.read.parquet(table).drop("batch"))
+STATE_SCHEMA = schema_of("unique_key bigint, agency_code string, closed boolean")
+OPEN_COUNT_SCHEMA = schema_of("part bigint, agency_code string, requests bigint, open_requests bigint")
 
 
 def _key_state(rows: DataFrame) -> DataFrame:
@@ -110,11 +131,20 @@ def _key_state(rows: DataFrame) -> DataFrame:
 
 
 def open_requests_stream(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
-    """Keep each batch's narrow state per request; `read_open_counts` merges and counts it."""
+    """Keep a table of requests and open requests per part and agency.
+
+    A table of its own beside it holds the state of each request. Counts of the
+    parts that a batch changed are made anew from there."""
     def write(batch: DataFrame, batch_id: int):
+        spark = batch.sparkSession
         rows = clean_service_requests(batch).where(F.col("agency_code").isNotNull())
-        _keep_batch(_key_state(rows.select("unique_key", "agency_code", F.col("closed_date").isNotNull().alias("closed"))),
-                    table, batch_id)
+        parts = _merge(rows.select("unique_key", "agency_code", F.col("closed_date").isNotNull().alias("closed")),
+                       f"{table}_state", _key_state, STATE_SCHEMA)
+        changed = (versions.read_parts(spark, f"{table}_state", "part", parts, STATE_SCHEMA)
+                   .groupBy(_part().alias("part"), "agency_code")
+                   .agg(F.count(F.lit(1)).alias("requests"), F.count_if(~F.col("closed")).alias("open_requests")))
+        others = read_log(spark, table, OPEN_COUNT_SCHEMA).where(~F.col("part").isin(parts))
+        versions.replace_table(others.unionByName(changed), table)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _run(writer, available_now)
@@ -122,8 +152,8 @@ def open_requests_stream(stream: DataFrame, table: str, checkpoint: str, availab
 
 def read_open_counts(spark: SparkSession, table: str) -> DataFrame:
     """Live requests and open requests per agency."""
-    return _key_state(spark.read.parquet(table)).groupBy("agency_code").agg(
-        F.count(F.lit(1)).alias("requests"), F.count_if(~F.col("closed")).alias("open_requests"))
+    return read_log(spark, table, OPEN_COUNT_SCHEMA).groupBy("agency_code").agg(
+        F.sum("requests").alias("requests"), F.sum("open_requests").alias("open_requests"))
 
 
 def stream_paths(root: str, name: str) -> tuple[str, str]:

@@ -13,6 +13,15 @@ from civicast.plans import forecast
 DAY = dt.date(2021, 1, 1)
 
 
+REPORT_COLUMNS = [
+    "agency_code", "asof_date", "predicted_requests_next_1day", "model_run_id", "model_name", "model_version", "model_id",
+    "model_type", "predicted_at", "week_date", "month_date", "requests_today", "baseline_today", "predicted_requests_today",
+    "predicted_requests_tomorrow", "baseline_tomorrow", "requests_tomorrow", "error_today", "abs_error_today",
+    "pct_error_today", "abs_pct_error_today", "error_tomorrow", "abs_error_tomorrow", "pct_error_tomorrow",
+    "abs_pct_error_tomorrow",
+]
+
+
 def test_ranges_come_from_earlier_errors_only(spark):
     errors = [5.0, None, 1.0, 1.0, 9.0, None]
     rows = [("A", DAY + dt.timedelta(k), 10.0, None if e is None else 10, e) for k, e in enumerate(errors)]
@@ -58,7 +67,7 @@ def test_four_weeks_of_an_empty_panel(spark, small_dir):
 def test_report_on_own_predictions(spark, small_dir):
     rows = models.own_model_forecast_report(spark, small_dir)
     scored = Project(spark, small_dir).agency_daily().where("asof_date >= DATE'2021-01-01'").count()
-    assert rows.count() == scored and rows.columns == forecast.REPORT_COLUMNS
+    assert rows.count() == scored and rows.columns == REPORT_COLUMNS
     wrong = rows.where("abs(error_tomorrow - (predicted_requests_next_1day - requests_tomorrow)) > 1e-9")
     assert wrong.count() == 0 and rows.select("model_run_id").distinct().count() == 1
 

@@ -6,7 +6,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from civicast.plans.calendar import calendar_holiday_days
-from civicast.plans.daily import agency_daily_metrics, complaint_type_daily_metrics
+from civicast.plans.daily import agency_daily_metrics, complaint_type_daily_metrics, request_counts
 from civicast.plans.rollups import citywide_weekly_metrics
 from civicast.plans.staging import clean_service_requests, us_holidays
 from civicast.sources.tables import REQUEST_SCHEMA, schema_of
@@ -74,7 +74,7 @@ def test_us_holidays_pick_and_calendar_ties(spark):
     assert staged[d(2020, 1, 10)].holiday_name == "Alpha"
     assert d(2020, 1, 12) not in staged
     events = req(spark, [(1, ts(2020, 1, 6, 23), None, "A", "x"), (2, ts(2020, 1, 28, 1), None, "A", "x")])
-    cal = {r.asof_date: r for r in calendar_holiday_days(events, us_holidays(holidays)).collect()}
+    cal = {r.asof_date: r for r in calendar_holiday_days(request_counts(clean_service_requests(events)), us_holidays(holidays)).collect()}
     assert len(cal) == 23
     assert cal[d(2020, 1, 7)].holiday_name == "none" and not cal[d(2020, 1, 7)].has_days_since_holiday
     assert cal[d(2020, 1, 8)].holiday_name == "Alpha" and cal[d(2020, 1, 8)].days_since_holiday == -2
@@ -101,6 +101,7 @@ def test_panel_is_dense_and_null_slug_never_matches(spark):
         (4, ts(2020, 3, 10, 23, 59), None, None, "x"),
         (5, ts(2020, 3, 3, 0), None, "B", None),
     ]))
+    events = request_counts(events)
     cal = calendar_holiday_days(events, holidays)
     panel = agency_daily_metrics(events, cal)
     assert panel.count() == 2 * 10
@@ -124,6 +125,7 @@ def test_weeks_start_on_sunday(spark):
         (2, ts(2020, 3, 8, 12), None, "A", "x"),   # Sunday
         (3, ts(2020, 3, 14, 12), None, "A", "x"),
     ]))
+    events = request_counts(events)
     cal = calendar_holiday_days(events, holidays)
     weeks = {r.asof_week: r for r in citywide_weekly_metrics(agency_daily_metrics(events, cal)).collect()}
     assert set(weeks) == {dt.date(2020, 3, 1), dt.date(2020, 3, 8)}
@@ -139,7 +141,7 @@ def test_hours_count_elapsed_time_in_any_zone(spark):
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # clocks changed on 2021-03-14
         hours = spark.sql("select timestamp'2021-03-13 12:00:00Z' a, timestamp'2021-03-15 12:00:00Z' b").select(
-            hours_between(F.col("a"), F.col("b")), hours_between(F.col("b"), F.col("a"))).first()
+            F.expr(hours_between("a", "b")), F.expr(hours_between("b", "a"))).first()
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert tuple(hours) == (48, -48)

@@ -8,9 +8,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from civicast.plans.analytics import latest_request_versions
-from civicast.plans.daily import daily_counts
+from civicast.plans.daily import daily_counts, request_counts
 from civicast.plans.staging import clean_service_requests
 from civicast.sources.tables import REQUEST_SCHEMA
+from civicast.sources.versions import read_table
 from civicast.streaming import requests as rs
 
 UTC = dt.timezone.utc
@@ -70,14 +71,19 @@ def test_streams_survive_restart(spark):
         rs.open_requests_stream(rs.request_stream(spark, src, files_per_batch=1), open_t, open_c)
         seen = all_rows(spark, i + 1)
         assert sorted_rows(spark.read.parquet(clean_t)) == sorted_rows(clean_service_requests(seen))
-        assert sorted_rows(rs.read_upserted(spark, up_t)) == sorted_rows(latest_request_versions(seen))
-    clean = clean_service_requests(all_rows(spark, len(BATCHES)))
+        assert sorted_rows(read_table(spark, up_t)) == sorted_rows(latest_request_versions(seen))
+        # The stored tables hold one row per request after each batch.
+        keys = {r[0] for batch in BATCHES[:i + 1] for r in batch}
+        assert read_table(spark, up_t).count() == len(keys)
+        state = read_table(spark, f"{open_t}_state").select("unique_key").collect()
+        assert sorted(r.unique_key for r in state) == sorted({r[0] for batch in BATCHES[:i + 1] for r in batch if r[3]})
+    clean = request_counts(clean_service_requests(all_rows(spark, len(BATCHES))))
     want = daily_counts(clean.where(F.col("agency_code").isNotNull()), ["agency_code"], "complaint_type_normalized")
-    assert sorted_rows(spark.read.parquet(counts_t).select(*want.columns)) == sorted_rows(want)
+    assert sorted_rows(read_table(spark, counts_t).select(*want.columns)) == sorted_rows(want)
     got_open = {r.agency_code: (r.requests, r.open_requests) for r in rs.read_open_counts(spark, open_t).collect()}
     assert got_open == {"NYPD": (2, 0), "HPD": (1, 1), "HELPLINE": (1, 0), "nypd": (1, 1)}
     # request 2's closed version arrived after its open one, request 1's open version after its closed one
-    current = {r.unique_key: r for r in rs.read_upserted(spark, up_t).collect()}
+    current = {r.unique_key: r for r in read_table(spark, up_t).collect()}
     assert current[1].closed_date is not None and current[2].closed_date is not None
 
 
@@ -88,12 +94,12 @@ def test_streams_read_a_folder_of_part_files_and_replay_a_stopped_batch(spark, t
         spark.createDataFrame(rows(batch), REQUEST_SCHEMA).repartition(2).write.mode("append").parquet(str(table))
         seen += rows(batch)
         rs.upsert_stream(rs.request_stream(spark, str(tmp_path)), up_t, up_c)
-        assert sorted_rows(rs.read_upserted(spark, up_t)) == sorted_rows(
+        assert sorted_rows(read_table(spark, up_t)) == sorted_rows(
             latest_request_versions(spark.createDataFrame(seen, REQUEST_SCHEMA)))
     # A stop after the write and before the commit: the last batch runs again.
     last = len(BATCHES) - 1
     for name in (str(last), f".{last}.crc"):
         os.remove(os.path.join(up_c, "commits", name))
-    before = sorted_rows(rs.read_upserted(spark, up_t))
+    before = sorted_rows(read_table(spark, up_t))
     rs.upsert_stream(rs.request_stream(spark, str(tmp_path)), up_t, up_c)
-    assert sorted_rows(rs.read_upserted(spark, up_t)) == before
+    assert sorted_rows(read_table(spark, up_t)) == before
