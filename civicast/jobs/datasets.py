@@ -11,6 +11,7 @@ from civicast.plans import analytics, daily, forecast, rollups, staging
 from civicast.jobs.project import Project
 from civicast.ml.spec import FEATURE_SETS
 from civicast.sources.tables import check_not_null
+from civicast.sources.versions import exists, read_table
 
 
 # staging ---------------------------------------------------------------------
@@ -58,6 +59,22 @@ def complaint_type_daily_metrics(spark: SparkSession, data_dir: str) -> DataFram
     return Project(spark, data_dir).complaint_daily()
 
 
+def refresh_agency_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold requests that arrived since the last call into the stored agency series.
+
+    Returns the agency days that changed, with their values before and after.
+    Only new files are read, and the series is switched once it is complete, so
+    a call that was stopped can be made again."""
+    p = Project(spark, data_dir)
+    p.clean()
+    series = daily.agency_series(p.request_counts())
+    path = p.path("agency_series")
+    stored = read_table(spark, path) if exists(spark, path) else series.limit(0)
+    changes = p.store("agency_series_changes", daily.changed_days(stored, series))
+    p.store("agency_series", series)
+    return changes
+
+
 def citywide_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored zero-filled citywide features for next-day forecasting."""
     p = Project(spark, data_dir)
@@ -164,6 +181,12 @@ def prediction_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.prediction_run_summary(Project(spark, data_dir).source("agency_daily_predictions"))
 
 
+def compare_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy per agency of all logged models on the days that each of them forecast."""
+    p = Project(spark, data_dir)
+    return forecast.compare_models(p.source("agency_daily_predictions"), p.request_counts())
+
+
 def forecast_intervals_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 90% range around each next-day forecast, from the agency's earlier errors."""
     return forecast.forecast_intervals(Project(spark, data_dir).forecast_report())
@@ -241,6 +264,11 @@ def agency_close_time_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.agency_close_time_by_month(Project(spark, data_dir).clean())
 
 
+def time_to_close_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of requests still open after each number of days, per agency."""
+    return analytics.time_to_close_curve(Project(spark, data_dir).clean())
+
+
 def approx_close_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate close-time percentiles per agency."""
     return analytics.approx_close_time_quantiles(Project(spark, data_dir).clean())

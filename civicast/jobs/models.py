@@ -21,8 +21,8 @@ from civicast.jobs.project import Project
 from civicast.ml import lifecycle
 from civicast.ml.spec import AGENCY_NEXT_DAY, CITYWIDE_NEXT_DAY, DEFAULT_SPECS, ModelSpec, select_specs
 from civicast.plans import daily, forecast
-from civicast.sources.tables import PREDICTION_SCHEMA, path_exists, read_log, scan_source
-from civicast.sources.versions import read_table, relation
+from civicast.sources.tables import PREDICTION_SCHEMA, read_log, replace_by_key, scan_source
+from civicast.sources.versions import exists, read_table, relation
 
 STEPS = ("train", "validate", "predict")
 
@@ -57,8 +57,13 @@ class ModelStore:
                                         lambda: lifecycle.training_frame(self.features(spec), spec),
                                         ("service_requests", "holidays"))
 
+    def log_training(self, spec: ModelSpec, model: lifecycle.ForecastModel, run_id: str, now: datetime) -> None:
+        """Replace the training log row of the spec's model id."""
+        row = lifecycle.training_log_row(self.project.spark, spec, run_id, model.curve, now)
+        replace_by_key(row, self.train_log, "model_id", lifecycle.TRAIN_LOG_SCHEMA)
+
     def has_model(self, spec: ModelSpec) -> bool:
-        return path_exists(self.project.spark, os.path.join(lifecycle.model_path(self.models_dir, spec), "trees", "meta"))
+        return exists(self.project.spark, os.path.join(lifecycle.model_path(self.models_dir, spec), "trees"))
 
     def train(self, spec: ModelSpec, run_id: str, now: datetime | None = None) -> DataFrame | None:
         return lifecycle.train_and_log(self.project.spark, self.training_frame(spec), spec, self.models_dir,
@@ -151,6 +156,55 @@ def model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.feature_importance(spark, model, store.training_frame(AGENCY_NEXT_DAY), AGENCY_NEXT_DAY)
 
 
+def explain_next_day_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature adds to or takes from every next-day forecast of the saved per-agency forecaster."""
+    store = ModelStore(Project(spark, data_dir))
+    spec = AGENCY_NEXT_DAY
+    model = store.ensure_model(spec)
+    return lifecycle.explained_predictions(model, lifecycle.scoring_rows(store.features(spec), spec), spec,
+                                           lifecycle.feature_columns(store.training_frame(spec), spec))
+
+
+# Changes to the forecaster's parameters that a tuning run compares; the first changes nothing.
+TUNED_SETTINGS = ({}, {"l1_reg": 100.0}, {"l2_reg": 100.0}, {"max_tree_depth": 3})
+TUNING_SCHEMA = ("l1_reg double, l2_reg double, max_tree_depth bigint, training_rows bigint, holdout_rows bigint, "
+                 "iteration_count bigint, mean_absolute_error double, mean_squared_error double, constant_mean_squared_error double, "
+                 "is_best boolean")
+
+
+def tune_model(spark: SparkSession, data_dir: str, base: ModelSpec, settings=TUNED_SETTINGS, parallel: int = 2) -> DataFrame:
+    """Fit `base` once per setting, log each as an experiment of its own and save the one with the
+    smallest squared error on the holdout days. The model, log rows and predictions of `base` stay."""
+    store = ModelStore(Project(spark, data_dir))
+    frame = store.training_frame(base)
+    label = F.col(base.label).cast("double")
+    mean = frame.where("NOT is_holdout").agg(F.avg(label)).first()[0] or 0.0
+    held, trained, constant = frame.agg(F.count_if("is_holdout"), F.count_if(~F.col("is_holdout")),
+                                        F.avg(F.when(F.col("is_holdout"), (label - mean) ** 2))).first()
+    run_id, now = new_run_id(), lifecycle.utc_now()
+
+    def run(change: dict):
+        name = "_".join([base.model_name, "tuned", *(f"{k}_{v}" for k, v in change.items())]).replace(".", "_")
+        spec = replace(base, model_name=name, lifecycle="experiment", parameters={**base.parameters, **change})
+        model = lifecycle.fit(frame, spec)
+        store.log_training(spec, model, run_id, now)
+        error = lifecycle.regression_metrics(model.transform(frame.where("is_holdout")), spec.label, spec.outcome_field).first()
+        p = spec.parameters
+        return spec, model, (float(p["l1_reg"]), float(p["l2_reg"]), int(p["max_tree_depth"]), trained, held,
+                             model.iteration_count(), error.mean_absolute_error, error.mean_squared_error, constant)
+
+    with ThreadPool(parallel) as pool:
+        results = pool.map(run, settings)
+    spec, model, best = min(results, key=lambda r: (r[2][7], *r[2][:3]))
+    model.save(spark, lifecycle.model_path(store.models_dir, spec))
+    return spark.createDataFrame([(*row, row is best) for _, _, row in results], TUNING_SCHEMA)
+
+
+def tune_next_day_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare regularization and depth settings of the per-agency forecaster on its holdout days."""
+    return tune_model(spark, data_dir, AGENCY_NEXT_DAY)
+
+
 def model_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and holdout loss after each kept iteration of the saved forecaster."""
     store = ModelStore(Project(spark, data_dir))

@@ -105,7 +105,7 @@ def boost_params(spec: ModelSpec, seed: int = 7, categories: int = 0) -> BoostPa
         max_iterations=int(p.get("max_iterations", 50)), learning_rate=float(p.get("learn_rate", 0.1)),
         max_depth=int(p.get("max_tree_depth", 6)), min_instances=int(p.get("min_tree_child_weight", 1)),
         min_info_gain=float(p.get("min_split_loss", 0.0)), subsample=float(p.get("subsample", 0.8)),
-        feature_fraction=_column_fraction(p), tolerance=float(p.get("min_rel_progress", 0.001)),
+        feature_fraction=_column_fraction(p), l1=float(p.get("l1_reg", 0.0)), l2=float(p.get("l2_reg", 0.0)), tolerance=float(p.get("min_rel_progress", 0.001)),
         early_stop=bool(p.get("early_stop", True)), max_bins=max(256, categories), seed=seed)
 
 
@@ -127,8 +127,9 @@ class ForecastModel:
         self.boosted.save(spark, os.path.join(path, "trees"))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "ForecastModel":
-        return cls(PipelineModel.load(os.path.join(path, "prep")), BoostedTrees.load(spark, os.path.join(path, "trees")))
+    def load(cls, spark: SparkSession, path: str, spec: ModelSpec) -> "ForecastModel":
+        return cls(PipelineModel.load(os.path.join(path, "prep")),
+                   BoostedTrees.load(spark, os.path.join(path, "trees"), "__features", spec.outcome_field))
 
 
 def model_path(models_dir: str, spec: ModelSpec) -> str:
@@ -185,7 +186,7 @@ def train_and_log(spark: SparkSession, frame: DataFrame, spec: ModelSpec, models
 def load_model(spark: SparkSession, models_dir: str, spec: ModelSpec) -> ForecastModel:
     path = model_path(models_dir, spec)
     try:
-        return ForecastModel.load(spark, path)
+        return ForecastModel.load(spark, path, spec)
     except Exception as exc:
         raise FileNotFoundError(f"no saved model for {spec.model_id} at {path}") from exc
 
@@ -291,12 +292,30 @@ def predict(model: ForecastModel, rows: DataFrame, spec: ModelSpec, run_id: str,
 
 # explanation -------------------------------------------------------------------------
 
+def contributions(model: ForecastModel, rows: DataFrame) -> DataFrame:
+    """Rows with their prediction and `contributions`, an array with what each feature adds to it."""
+    prepared = model.prep.transform(rows)
+    return model.boosted.transform(prepared.withColumn("contributions", model.boosted.contributions())).drop(
+        model.boosted.features_col)
+
+
 def feature_importance(spark: SparkSession, model: ForecastModel, frame: DataFrame, spec: ModelSpec) -> DataFrame:
-    """Impurity-based global importance per input feature, ranked (ties to the
-    smaller name)."""
+    """Mean absolute contribution of each input feature over the frame, as a
+    share of all features', ranked (ties to the smaller name)."""
     feats = feature_columns(frame, spec)
-    imp = model.boosted.feature_importances(len(feats))
-    rows = [(f, float(imp[i]) if i < len(imp) else 0.0) for i, f in enumerate(feats)]
+    size = contributions(model, frame).agg(
+        *[F.avg(F.abs(F.get("contributions", F.lit(i)))) for i in range(len(feats))]).first()
+    total = sum(v or 0.0 for v in size)
+    rows = [(f, (v or 0.0) / total if total else 1 / len(feats)) for f, v in zip(feats, size)]
     df = spark.createDataFrame(rows, "feature string, importance double")
     w = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())
     return df.withColumn("rank", F.row_number().over(w).cast("long"))
+
+
+def explained_predictions(model: ForecastModel, rows: DataFrame, spec: ModelSpec, feats: list[str]) -> DataFrame:
+    """One row per scored row and feature: the requests by which it moves the prediction from the usual one."""
+    order = F.array_sort(F.transform("contributions", lambda c, i: F.struct(
+        (-F.abs(c)).alias("size"), F.get(F.array(*map(F.lit, feats)), i).alias("feature"), c.alias("contribution"))))
+    explained = contributions(model, rows).select(*spec.keys, spec.outcome_field, F.posexplode(order).alias("place", "f"))
+    return explained.select("agency_code", "asof_date", "f.feature", F.col(spec.outcome_field), F.lit(model.boosted.base_value()).alias(
+        "base_value"), "f.contribution", (F.col("place") + 1).cast("long").alias("rank"))

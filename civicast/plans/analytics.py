@@ -333,6 +333,24 @@ def agency_daily_close_time_metrics(clean: DataFrame, calendar: DataFrame) -> Da
                       safe_div(F.col("__hours_28"), F.col("__closed_28")).alias("avg_hours_to_close_last_28day"))
 
 
+def time_to_close_curve(clean: DataFrame) -> DataFrame:
+    """Share of requests still open after each number of days, per agency (Kaplan-Meier).
+
+    Requests still open when the data ends count as at risk up to their age."""
+    end = clean.select(F.max("created_date")).scalar()
+    requests = clean.where(F.col("agency_code").isNotNull()).groupBy("unique_key").agg(
+        F.max("agency_code").alias("agency_code"), F.min("created_date").alias("opened"), F.max("closed_date").alias("closed"))
+    finished = F.coalesce(F.col("closed") <= end, F.lit(False))
+    age = F.floor((F.unix_micros(F.when(finished, F.col("closed")).otherwise(end)) - F.unix_micros("opened")) / 86_400_000_000)
+    ages = (requests.where("closed IS NULL OR closed >= opened").groupBy("agency_code", age.alias("days"))
+            .agg(F.count(F.lit(1)).alias("of_age"), F.count_if(finished).alias("closed_requests")))
+    older = Window.partitionBy("agency_code").orderBy(F.desc("days"))
+    curve = ages.withColumn("at_risk", F.sum("of_age").over(older)).where("closed_requests > 0")
+    younger = Window.partitionBy("agency_code").orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    return curve.select("agency_code", "days", "at_risk", "closed_requests",
+                        F.product(1 - F.col("closed_requests") / F.col("at_risk")).over(younger).alias("share_still_open"))
+
+
 def open_backlog_daily(clean: DataFrame, calendar: DataFrame) -> DataFrame:
     """Requests opened, closed and still open at the end of each day, per agency.
 

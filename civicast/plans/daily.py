@@ -149,6 +149,31 @@ def complaint_type_daily_metrics(counts: DataFrame, calendar: DataFrame) -> Data
                          with_trig=False, with_distinct=False)
 
 
+SERIES_VALUES = ["requests", "complaint_types", "requests_last_28day"]
+
+
+def agency_series(counts: DataFrame) -> DataFrame:
+    """Requests, complaint types and the sum of four weeks per agency and day of the range."""
+    keys = counts.where("agency_code IS NOT NULL").select("agency_code").distinct()
+    grid = key_date_grid(keys, counts)
+    panel = densify(grid, daily_counts(counts, ["agency_code"], "complaint_type_normalized"), ["agency_code", "asof_date"],
+                    {"requests": 0, "complaint_types": 0})
+    rolled = rolling_frames(panel, ["agency_code"], "asof_date", [trailing("requests_last_28day", "sum", 28)], value="requests")
+    return rolled.select("agency_code", "asof_date", *[F.col(c).cast("long").alias(c) for c in SERIES_VALUES])
+
+
+def changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Agency days of a series that an earlier one lacks or holds with other values."""
+    old = before.select("agency_code", "asof_date", F.lit(True).alias("known"), *[F.col(c).alias(f"{c}_before") for c in SERIES_VALUES])
+    joined = after.join(old, ["agency_code", "asof_date"], "left")
+    same = F.lit(True)
+    for c in SERIES_VALUES:
+        same = same & F.col(c).eqNullSafe(F.col(f"{c}_before"))
+    return joined.where(F.col("known").isNull() | ~same).select(
+        "agency_code", "asof_date", F.col("known").isNull().alias("is_new"),
+        *[c for v in SERIES_VALUES for c in (F.col(f"{v}_before"), F.col(v).alias(f"{v}_after"))])
+
+
 FEATURE_KEEP = [
     "asof_date", "holiday_name", "is_holiday", "postholiday_days", "preholiday_days",
     "days_since_holiday", "has_days_since_holiday", "month_number", "day_number",

@@ -107,6 +107,33 @@ def forecast_error_summary(report: DataFrame, period: str) -> DataFrame:
     ))
 
 
+def compare_models(predictions: DataFrame, counts: DataFrame) -> DataFrame:
+    """Accuracy of every model per agency, on the days that all models of the agency forecast.
+
+    The newest prediction per agency, day and model counts. `counts` are the
+    stored daily request counts; days outside their range have no actual."""
+    key = ["agency_code", "asof_date"]
+    newest = predictions.groupBy(*key, "model_id").agg(
+        F.max(F.struct("predicted_at", "model_run_id", "predicted_requests_next_1day")).alias("newest"))
+    models = newest.groupBy("agency_code").agg(F.count_distinct("model_id").alias("models"))
+    lo, hi = (counts.select(bound("asof_date")).scalar() for bound in (F.min, F.max))
+    series = counts.where("agency_code IS NOT NULL").groupBy("agency_code", F.date_sub("asof_date", 1).alias("asof_date")).agg(
+        F.sum("requests").alias("actual"))
+    scored = (newest.where(F.date_add("asof_date", 1).between(lo, hi))
+              .join(series.select("agency_code").distinct(), "agency_code", "left_semi").join(series, key, "left")
+              .join(models, "agency_code")
+              .withColumn("error", F.col("newest.predicted_requests_next_1day") - F.coalesce("actual", F.lit(0)))
+              .where(F.col("error").isNotNull() & ~F.isnan("error") & (F.abs("error") < float("inf"))))
+    # Rows of one agency and day: as many as there are models.
+    day = Window.partitionBy(*key)
+    shared = (scored.withColumns({"scored": F.count(F.lit(1)).over(day), "least": F.min(F.abs("error")).over(day)})
+              .where("scored = models"))
+    return shared.groupBy("agency_code", "model_id", "models").agg(
+        F.count(F.lit(1)).alias("shared_days"), F.avg(F.abs("error")).alias("mean_absolute_error"),
+        F.avg(F.col("error") ** 2).alias("mean_squared_error"), F.avg("error").alias("bias"),
+        F.count_if(F.abs("error") == F.col("least")).alias("best_days"))
+
+
 def prediction_run_summary(predictions: DataFrame) -> DataFrame:
     """Coverage, timing and prediction range of each scoring run."""
     p = F.col("predicted_requests_next_1day")

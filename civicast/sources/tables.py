@@ -64,14 +64,6 @@ def publish_view(spark: SparkSession, name: str, query: str) -> DataFrame:
     return spark.table(name)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a table is stored as a folder of part files."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
