@@ -1,23 +1,24 @@
 """Monthly text summaries: a JSON metrics payload and a prompt per month, and
 a batch job that hands each prompt to a pluggable text generator.
 
-Generation runs in `mapInPandas`, one call per month row, inside bounded
-partitions. A failed call is reported in its own row; the job itself does
-not fail. The result is meant to be stored once, so task retries or later
-reads never call the generator again.
+Generation runs in `mapInPandas`, one call per month row. A failed call is
+reported in its own row; the job itself does not fail. Results are stored month
+by month, so later runs and reads do not call the generator again.
 """
 
 from __future__ import annotations
 
 import json
-import os
 from collections.abc import Callable
 from datetime import datetime
+from multiprocessing.pool import ThreadPool
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicast.sources.tables import read_log, replace_by_key, schema_of
+
 # Fields of the monthly metrics payload, in order.
 PAYLOAD_FIELDS = [
     "agency_count", "holiday_count", "request_days", "requests", "requests_next_1month",
@@ -70,64 +71,48 @@ def offline_generator(prompt: str) -> dict:
             "note": "generated offline from the metrics by a fixed template, not by a language model"}
 
 
-def _generate_batches(generator: Generator, generated_at: datetime, calls_dir: str | None):
-    def run(batches):
-        fs = base = None
-        if calls_dir:
-            from pyarrow import fs as pafs
-            fs, base = pafs.FileSystem.from_uri(calls_dir)
-            fs.create_dir(base, recursive=True)
-
-        def recorded(insight_id: str):
-            if fs is None:
-                return None
-            path = f"{base}/{insight_id}.json"
-            if fs.get_file_info(path).type.name == "NotFound":
-                return None
-            with fs.open_input_stream(path) as fh:
-                return json.loads(fh.read().decode("utf-8"))
-
-        def record(insight_id: str, result: dict):
-            if fs is None:
-                return
-            tmp = f"{base}/.{insight_id}.{os.getpid()}.tmp"
-            with fs.open_output_stream(tmp) as fh:
-                fh.write(json.dumps(result).encode("utf-8"))
-            fs.move(tmp, f"{base}/{insight_id}.json")
+def _generate_batches(generator: Generator, generated_at: datetime):
+    def answer(prompt: str) -> tuple[str | None, str]:
+        try:
+            response = generator(prompt)
+            return response.get("text"), json.dumps(response, sort_keys=True, default=str)
+        except Exception as exc:  # reported in the row, the job goes on
+            return None, json.dumps({"error": f"{type(exc).__name__}: {exc}"})
 
+    def run(batches):
         for pdf in batches:
-            summaries, responses = [], []
-            for insight_id, prompt in zip(pdf["insight_id"], pdf["prompt_text"]):
-                # a retried task finds the months it already generated
-                result = recorded(insight_id)
-                if result is None:
-                    try:
-                        resp = generator(prompt)
-                        result = {"summary": resp.get("text"),
-                                  "response": json.dumps(resp, sort_keys=True, default=str)}
-                    except Exception as exc:  # reported in the row, the job goes on
-                        result = {"summary": None,
-                                  "response": json.dumps({"error": f"{type(exc).__name__}: {exc}"})}
-                    record(insight_id, result)
-                summaries.append(result["summary"])
-                responses.append(result["response"])
+            answers = [answer(prompt) for prompt in pdf["prompt_text"]]
             yield pd.DataFrame({
                 "insight_id": pdf["insight_id"], "asof_month_date": pdf["asof_month_date"],
                 "generated_at": pd.Series([generated_at] * len(pdf), dtype="object"),
-                "insight_summary": summaries, "full_response": responses,
+                "insight_summary": [a[0] for a in answers], "full_response": [a[1] for a in answers],
             })
     return run
 
 
 def generate_insights(payloads: DataFrame, generated_at: datetime, generator: Generator = offline_generator,
-                      rows_per_task: int = 64, calls_dir: str | None = None) -> DataFrame:
+                      rows_per_task: int = 64, calls_dir: str | None = None, parallel: int = 8) -> DataFrame:
     """One generator call per payload row; `generated_at` is the run's time.
 
-    Rows are spread over partitions of at most `rows_per_task` months so a
-    slow generator is parallel and a retried task redoes little. With
-    `calls_dir` (a folder every executor can reach, one per run), each
-    month's result is recorded there as it is made, and a retried task reuses
-    it instead of calling the generator again."""
-    n_parts = max(1, -(-payloads.count() // rows_per_task))
-    spread = payloads.select("insight_id", "asof_month_date", "prompt_text").repartition(n_parts, "insight_id")
-    return spread.mapInPandas(_generate_batches(generator, generated_at, calls_dir), INSIGHT_SCHEMA)
+    With `calls_dir`, a folder on any storage that Spark can write, each month
+    is a small job of its own whose result is stored there as soon as it is
+    made, `parallel` at a time. A job that is run again takes the stored months
+    from there and calls the generator for the missing ones only. Without it,
+    months are spread over tasks of at most `rows_per_task`."""
+    spark = payloads.sparkSession
+    generate = _generate_batches(generator, generated_at)
+    prompts = payloads.select("insight_id", "asof_month_date", "prompt_text")
+    if not calls_dir:
+        n_parts = max(1, -(-payloads.count() // rows_per_task))
+        return prompts.repartition(n_parts, "insight_id").mapInPandas(generate, INSIGHT_SCHEMA)
+    schema = schema_of(INSIGHT_SCHEMA)
+    stored = {r.insight_id for r in read_log(spark, calls_dir, schema).select("insight_id").collect()}
+
+    def call(row) -> None:
+        month = spark.createDataFrame([row], prompts.schema).coalesce(1)
+        replace_by_key(month.mapInPandas(generate, INSIGHT_SCHEMA), calls_dir, "insight_id", schema)
+
+    # One prompt a month: a handful of rows a year.
+    with ThreadPool(parallel) as pool:
+        pool.map(call, [row for row in prompts.collect() if row.insight_id not in stored])
+    return read_log(spark, calls_dir, schema)

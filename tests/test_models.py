@@ -2,13 +2,17 @@
 
 import datetime as dt
 import json
+import random
 
 import pytest
+from pyspark.ml.feature import VectorIndexer
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from civicast.jobs import models
 from civicast.jobs.project import Project
-from civicast.ml import lifecycle
+from civicast.ml import boosting, lifecycle
 from civicast.ml.spec import AGENCY_NEXT_DAY, CITYWIDE_NEXT_DAY, ModelSpec, select_specs
 
 
@@ -134,6 +138,69 @@ def test_validation_history_reads_whole_json_only(spark):
 
 
 def test_many_agencies_train(spark):
-    from civicast.ml import lifecycle
+    from civicast.ml import boosting, lifecycle
     from civicast.ml.spec import AGENCY_NEXT_DAY
     assert lifecycle.boost_params(AGENCY_NEXT_DAY, categories=301).max_bins == 301
+
+
+def test_leaves_are_held_back_by_both_terms():
+    # Five rows with residuals that sum up to 8: (8 - 2) / (5 + 1).
+    assert boosting.leaf_value(8.0, 5, l1=2.0, l2=1.0) == 1.0 == -boosting.leaf_value(-8.0, 5, l1=2.0, l2=1.0)
+    assert boosting.leaf_value(1.5, 5, l1=2.0, l2=1.0) == 0.0 and boosting.leaf_value(0.0, 0, 0.0, 0.0) == 0.0
+
+
+def boosting_rows(spark):
+    # Made up: a strong category, a weaker number and noise, with unknown numbers among them.
+    draw = random.Random(1)
+    rows = []
+    for k in range(600):
+        kind, size, noise = draw.randrange(6), draw.random(), draw.random()
+        rows.append((Vectors.dense(kind, float("nan") if k % 50 == 0 else size, noise), 10.0 * (kind in (1, 4)) + (size > 0.7), k % 5 == 0))
+    table = spark.createDataFrame(rows, ["x", "y", "held"])
+    return VectorIndexer(inputCol="x", outputCol="features", maxCategories=6).fit(table).transform(table).select("features", "y", "held")
+
+
+def test_one_tree_predicts_as_mllib_does(spark):
+    rows = boosting_rows(spark)
+    params = dict(max_iterations=1, learning_rate=1.0, subsample=1.0, max_depth=4)
+    model, curve = boosting.fit_boosted(rows, "features", "y", "held", boosting.BoostParams(**params))
+    tree = RandomForestRegressor(numTrees=1, bootstrap=False, maxDepth=4, maxBins=256, labelCol="y", seed=7,
+                                 featureSubsetStrategy="all", predictionCol="expected").fit(rows.where("NOT held"))
+    both = model.transform(tree.transform(rows)).select("prediction", "expected", "y", "held").collect()
+    assert all(abs(r.prediction - r.expected) < 1e-9 for r in both)
+    held = [(r.prediction - r.y) ** 2 for r in both if r.held]
+    assert abs(curve[0]["holdout_loss"] - sum(held) / len(held)) < 1e-9
+
+
+def test_contributions_sum_up_and_regularization_acts(spark, tmp_path):
+    rows = boosting_rows(spark)
+    fit = lambda **change: boosting.fit_boosted(rows, "features", "y", "held", boosting.BoostParams(max_iterations=8, **change))[0]
+    model = fit()
+    model.save(spark, str(tmp_path / "trees"))
+    loaded = boosting.BoostedTrees.load(spark, str(tmp_path / "trees"), "features", "prediction")
+    scored = loaded.transform(rows.withColumn("c", loaded.contributions())).collect()
+    assert [r.prediction for r in model.transform(rows).collect()] == [r.prediction for r in scored]
+    assert all(abs(loaded.base_value() + sum(r.c) - r.prediction) < 1e-9 for r in scored)
+    assert abs(sum(r.prediction for r in scored if not r.held) / sum(not r.held for r in scored) - loaded.base_value()) < 1e-9
+    size = [sum(abs(r.c[k]) for r in scored) for k in range(3)]
+    assert size[0] > size[1] > size[2]
+    spread = lambda m: max(r.prediction for r in m.transform(rows).collect()) - m.base
+    assert spread(fit(l2=500.0)) < spread(model) and spread(fit(l1=1e9)) == 0
+
+
+def test_forecasts_are_explained(spark, medium_dir):
+    rows = models.explain_next_day_forecasts(spark, medium_dir)
+    sums = rows.groupBy("agency_code", "asof_date").agg(F.sum("contribution").alias("c"), F.max("base_value").alias("b"), F.max("rank").alias("n"),
+                                                        F.max("predicted_requests_next_1day").alias("p"))
+    assert sums.where(F.abs(F.col("b") + F.col("c") - F.col("p")) > 1e-6 * F.greatest(F.lit(1.0), F.abs("p"))).isEmpty()
+    assert sums.select("n").distinct().count() == 1
+
+
+def test_tuning_leaves_the_production_model(spark, small_dir):
+    models.train_next_day_model(spark, small_dir)
+    log = lambda: {r.model_id: r.model_run_id for r in models.stored_log(spark, small_dir).collect()}
+    before = log()
+    rows = models.tune_model(spark, small_dir, AGENCY_NEXT_DAY, ({}, {"l1_reg": 1e9})).collect()
+    assert sum(r.is_best for r in rows) == 1 and rows[1].mean_squared_error >= rows[0].mean_squared_error
+    after = log()
+    assert before.items() <= after.items() and len(after) >= len(before) + 2
