@@ -149,7 +149,10 @@ def taken_texts(text: str, pieces: list) -> list[str]:
 
 def take(documents: DataFrame, mixed: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents as the mix takes them: `text` holds the words taken, and repeats are rows of their own."""
-    texts = F.udf(taken_texts, "array<string>")
-    chosen = mixed.where("taken > 0").select(F.col("doc_id").alias("_taken"), F.col("pieces").alias("_pieces"))
-    return (documents.join(chosen, F.col(doc_id) == F.col("_taken"))
-            .withColumn(text, F.explode(texts(text, "_pieces"))).drop("_taken", "_pieces"))
+    texts = F.udf(taken_texts, "array<string>", useArrow=True)
+    chosen = mixed.where("taken > 0").select(F.col("doc_id").alias("taken_id"), "pieces")
+    # A row travels as one value, so that its columns may have any names.
+    rows = documents.select(F.struct("*").alias("row"))
+    return (rows.join(chosen, F.col(f"row.{doc_id}") == F.col("taken_id"))
+            .select("row", F.explode(texts(f"row.{text}", "pieces")).alias("taken_text"))
+            .select(*[F.col("taken_text").alias(c) if c == text else F.col(f"row.`{c}`") for c in documents.columns]))

@@ -39,9 +39,11 @@ _INVISIBLE = re.compile("[\u00ad\u200b-\u200d\u2060\ufeff]+")
 # English names of the digits.
 DIGIT_NAMES = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5",
                "six": "6", "seven": "7", "eight": "8", "nine": "9"}
-_OPEN, _CLOSE = r"\s{0,3}[\[({<]\s{0,3}", r"\s{0,3}[\])}>]\s{0,3}"
-_AT = rf"{_OPEN}(?:at|@){_CLOSE}|\s{{1,3}}@\s{{0,3}}|@\s{{1,3}}"
-_DOT = rf"{_OPEN}(?:dot|\.){_CLOSE}|\s{{1,3}}dot\s{{1,3}}"
+# White space around a word that stands for a sign; a page wide at most, so that no text takes long.
+_GAP, _ANY = r"\s{1,500}+", r"\s{0,500}+"
+_OPEN, _CLOSE = rf"{_ANY}[\[({{<]{_ANY}", rf"{_ANY}[\])}}>]{_ANY}"
+_AT = rf"{_OPEN}(?:at|@){_CLOSE}|{_GAP}@{_ANY}|@{_GAP}"
+_DOT = rf"{_OPEN}(?:dot|\.){_CLOSE}|{_GAP}dot{_GAP}"
 _NAME = "(?:" + "|".join(DIGIT_NAMES) + ")"
 # Digit names and figures in a row, such as "+44 seven nine four six 095 812" or "eight dot eight dot eight dot eight".
 # Commas and ends of sentences part a name from a figure, but not two names.
@@ -51,7 +53,8 @@ _SPELLED = re.compile(rf"(?:\+|\b(?:plus[ -]+)?){_NUMBER}(?:{_JOINT}{_NUMBER})++
 _SPELLED_PART = re.compile(rf"(?P<plus>\+|plus[ -]+)|(?P<name>{_NAME})\b|(?P<figures>[0-9]+)|(?P<dot>{_DOT})|(?P<gap>[ ,.()-]+)",
                            re.IGNORECASE)
 
-_USER = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}"
+_PART = r"[A-Za-z0-9._%+-]++"
+_USER = rf"(?<![A-Za-z0-9._%+-]){_PART}"
 _HOST = r"[A-Za-z0-9-]{1,63}"
 _TOP = "(?:" + "|".join(sorted(TOP_LEVEL, key=len, reverse=True)) + r")(?![A-Za-z0-9-])"
 # A bare " at " is part of an address only if a bracketed dot, or a spelled-out one and a top-level domain follow:
@@ -61,14 +64,14 @@ _NOUN = (r"(?!(?:the|an?|this|that|each|every|one|his|her|its|my|your|our|their)
 _BRACKETED_DOT = rf"{_OPEN}(?:dot|\.){_CLOSE}"
 _HOSTS = rf"{_HOST}(?:(?:{_DOT}|\.){_HOST})*"
 _DISGUISED = re.compile(
-    rf"{_USER}(?:(?:{_DOT})[A-Za-z0-9._%+-]{{1,64}}){{0,3}}"
+    rf"{_USER}(?:(?:{_DOT}){_PART}){{0,50}}"
     rf"(?:(?:{_AT}){_HOST}(?:(?:{_DOT}|\.){_HOST})+"
-    rf"|(?:\s{{1,3}}at\s{{1,3}}{_NOUN}|@){_HOSTS}(?:{_BRACKETED_DOT}{_HOST}|\s{{1,3}}dot\s{{1,3}}{_TOP})"
+    rf"|(?:{_GAP}at{_GAP}{_NOUN}|@){_HOSTS}(?:{_BRACKETED_DOT}{_HOST}|{_GAP}dot{_GAP}{_TOP})"
     rf"|@{_HOST}(?:(?:{_DOT}){_HOST})+)"
-    rf"|{_USER}(?:(?:{_DOT})[A-Za-z0-9._%+-]{{1,64}}){{1,3}}@{_HOST}(?:\.{_HOST})+",
+    rf"|{_USER}(?:(?:{_DOT}){_PART}){{1,50}}@{_HOST}(?:\.{_HOST})+",
     re.IGNORECASE)
-_DISGUISED_PART = re.compile(rf"(?P<at>{_AT}|\s{{1,3}}at\s{{1,3}})|(?P<dot>{_DOT})", re.IGNORECASE)
-_BRACKETED = re.compile(r"[\[({<]\s{0,3}(?:at|@|\.)")
+_DISGUISED_PART = re.compile(rf"(?P<at>{_AT}|{_GAP}at{_GAP})|(?P<dot>{_DOT})", re.IGNORECASE)
+_BRACKETED = re.compile(rf"[\[({{<]{_ANY}(?:at|@|\.)")
 _DOTTED_DIGITS = re.compile(rf"(?<![0-9])[0-9]++(?:(?:{_DOT}|\.)[0-9]++){{3,}}", re.IGNORECASE)
 _DISGUISED_DOT = re.compile(_DOT, re.IGNORECASE)
 

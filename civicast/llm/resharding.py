@@ -130,19 +130,19 @@ def assign(documents: DataFrame, moves: DataFrame, capacity: int, old_shard: Col
            text: str = "text") -> DataFrame:
     """Add `shard` and `slot` to the documents; slots of a shard count from 0 without gaps."""
     key = document_key(doc_id, text)
-    keys = {"_old": old_shard, "_class": size_classes(stored_size(text), capacity), "_key": key,
-            "_bucket": F.pmod(F.xxhash64(key), F.lit(BUCKETS))}
+    # A row travels as one value, so that its columns may have any names.
+    rows = documents.select(F.struct("*").alias("row"), old_shard.alias("_old"), key.alias("_key"),
+                            size_classes(stored_size(text), capacity).alias("_class"),
+                            F.pmod(F.xxhash64(key), F.lit(BUCKETS)).alias("_bucket"))
     # The moves have a row per block and cut: bounded by the number of shards, not by the documents.
-    placed = documents.withColumns(keys).join(
-        F.broadcast(moves.select("old", "class", "bucket", "first_id", "last_id", F.col("shard").alias("_shard"),
-                                 F.col("slot").alias("_first"))),
+    placed = rows.join(
+        F.broadcast(moves.select("old", "class", "bucket", "first_id", "last_id", "shard", F.col("slot").alias("first"))),
         (F.col("_old") == F.col("old")) & (F.col("_class") == F.col("class")) & (F.col("_bucket") == F.col("bucket"))
         & F.col("_key").between(F.col("first_id"), F.col("last_id")))
-    within = Window.partitionBy("_shard", "_first").orderBy("_key")
-    columns = [documents[c] for c in documents.columns if c not in ("shard", "slot")]
-    return (placed.repartitionByRange("_shard", "_first")
-            .select(*columns, F.col("_shard").alias("shard"),
-                    (F.col("_first") + F.row_number().over(within) - 1).alias("slot")))
+    within = Window.partitionBy("shard", "first").orderBy("_key")
+    return (placed.repartitionByRange("shard", "first")
+            .select(*[F.col(f"row.`{c}`") for c in documents.columns if c not in ("shard", "slot")], "shard",
+                    (F.col("first") + F.row_number().over(within) - 1).alias("slot")))
 
 
 def rewrite(assigned: DataFrame, changed: list[int], path: str) -> DataFrame:

@@ -10,10 +10,10 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
-import re
+import io
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
-from urllib.parse import quote, urlsplit
+from urllib.parse import urlsplit
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,8 @@ from civicast.llm.common import map_rows, settle
 
 # Ends every WARC record.
 RECORD_END = "\r\n\r\n"
+# Spark reads an archive as one value, so its size has to stay far below 2 GB.
+RECORDS_PER_ARCHIVE = 10_000
 # Keys drawn for each range of the merge.
 DRAWN_PER_RANGE = 50
 
@@ -68,7 +70,8 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
         F.lit("Content-Type: application/http; msgtype=response"),
         F.concat(F.lit("Content-Length: "), F.octet_length(block)))
     (found.select(F.concat(header, F.lit("\r\n\r\n"), block))
-     .write.option("lineSep", RECORD_END).option("compression", "gzip").text(path))
+     .write.option("lineSep", RECORD_END).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_ARCHIVE)
+     .text(path))
 
 
 def base32(hexadecimal: str):
@@ -78,18 +81,16 @@ def base32(hexadecimal: str):
     return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", letters)
 
 
-_FIELD = re.compile(rb"([^:\r\n]+): ?([^\r\n]*)\r\n")
-
-
 def read_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """(header fields, block) of every record of a gzipped archive."""
-    data, at = gzip.decompress(archive), 0
-    while at < len(data):
-        start = data.index(b"\r\n\r\n", at) + 4
-        fields = {k.decode(): v.decode() for k, v in _FIELD.findall(data, at, start - 2)}
-        end = start + int(fields["Content-Length"])
-        yield fields, data[start:end]
-        at = end + len(RECORD_END)
+    """(header fields, block) of every record of a gzipped archive, unpacked one at a time."""
+    with gzip.open(io.BytesIO(archive)) as data:
+        while data.readline():  # the version line
+            fields = {}
+            while (line := data.readline()) not in (b"\r\n", b""):
+                name, _, value = line.decode().rstrip("\r\n").partition(": ")
+                fields[name] = value
+            yield fields, data.read(int(fields["Content-Length"]))
+            data.read(len(RECORD_END))
 
 
 def captures(archive: bytes) -> list[tuple]:
