@@ -44,15 +44,16 @@ def with_own_ids(docs: DataFrame) -> DataFrame:
     missing = docs.where("doc_id is null")
     if repeated.isEmpty() and missing.isEmpty():
         return docs
-    same = F.col("doc_id") == F.col("_id")
+    same = docs["doc_id"] == repeated["_id"]
     top = docs.agg(F.coalesce(F.max("doc_id"), F.lit(0))).first()[0]
+    # A row travels as one value, so that its columns may have any names.
     rows = settle(missing.unionByName(docs.join(repeated, same, "left_semi"))
-                  .withColumn("_row", F.monotonically_increasing_id()))
-    first = rows.where("doc_id is not null").groupBy("doc_id").agg(F.min("_row").alias("_first")).select("_first")
-    new = F.when(F.col("_first").isNull(), F.col("_row") + top + 1).otherwise(F.col("doc_id"))
-    numbered = rows.join(first, F.col("_row") == F.col("_first"), "left").withColumn("doc_id", new)
-    return (docs.where("doc_id is not null").join(repeated, same, "left_anti")
-            .unionByName(numbered.select(docs.columns)))
+                  .select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place")))
+    first = rows.where("row.doc_id is not null").groupBy("row.doc_id").agg(F.min("place").alias("first")).select("first")
+    new = F.when(F.col("first").isNull(), F.col("place") + top + 1).otherwise(F.col("row.doc_id"))
+    numbered = rows.join(first, F.col("place") == F.col("first"), "left").select(
+        *[new.alias(c) if c == "doc_id" else F.col(f"row.`{c}`") for c in docs.columns])
+    return docs.where("doc_id is not null").join(repeated, same, "left_anti").unionByName(numbered)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -62,17 +63,19 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     docs = with_own_ids(docs)
     groups = simhash.near_duplicates(docs, words=3, radius=3)
     copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_copy"))
-    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    return docs.join(copies, docs["doc_id"] == copies["_copy"], "left_anti")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut the passages out that documents share with the benchmark; drop what is left empty."""
     found = decontamination.find_contamination(docs, scan_source(spark, data_dir, "benchmark"), window=10)
-    hit = found.where(F.size("spans") > 0).select(F.col("doc_id").alias("_hit"), F.col("spans").alias("_spans"))
-    cut = F.when(F.col("_hit").isNull(), F.col("text")).otherwise(
-        decontamination.without_spans(F.col("text"), F.col("_spans")))
-    return (_with_text(docs.join(hit, F.col("doc_id") == F.col("_hit"), "left"), cut)
-            .where("_hit is null or trim(text) != ''").drop("_hit", "_spans"))
+    hit = found.where(F.size("spans") > 0).select(F.col("doc_id").alias("hit"), "spans")
+    cut = F.when(F.col("hit").isNull(), F.col("row.text")).otherwise(
+        decontamination.without_spans(F.col("row.text"), F.col("spans")))
+    rows = docs.select(F.struct("*").alias("row")).join(hit, F.col("row.doc_id") == F.col("hit"), "left")
+    kept = rows.withColumn("cut", cut).where("hit is null or trim(cut) != ''")
+    whole = kept.select(*[F.col("cut").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
+    return _with_text(whole, F.col("text"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
