@@ -90,25 +90,27 @@ def agency_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def zip_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free daily series per five-digit ZIP with trailing volumes."""
     p = Project(spark, data_dir)
-    return analytics.zip_daily_metrics(p.requests(), p.calendar())
+    return analytics.zip_daily_metrics(
+        p.stored_once("zip_counts", lambda: analytics.zip_counts(p.requests()), ("service_requests",)), p.calendar())
 
 
 def agency_daily_closures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily closed requests per agency with trailing sums and net intake."""
     p = Project(spark, data_dir)
-    return analytics.agency_daily_closures(p.clean(), p.calendar())
+    return analytics.agency_daily_closures(p.clean(), p.request_counts(), p.calendar())
 
 
 def agency_daily_close_time_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily hours to close per agency with a 28-day trailing mean."""
     p = Project(spark, data_dir)
-    return analytics.agency_daily_close_time_metrics(p.clean(), p.calendar())
+    return analytics.agency_daily_close_time_metrics(p.clean(), p.request_counts(), p.calendar())
 
 
 def open_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily opened, closed and still-open requests per agency."""
     p = Project(spark, data_dir)
-    return analytics.open_backlog_daily(p.clean(), p.calendar())
+    return analytics.open_backlog_daily(
+        p.stored_once("backlog_changes", lambda: analytics.backlog_changes(p.clean()), ("service_requests",)), p.calendar())
 
 
 # rollups -----------------------------------------------------------------------

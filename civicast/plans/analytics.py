@@ -19,6 +19,7 @@ from civicast.functions.dates import month_start, utc_date, utc_hour, week_start
 from civicast.operators.panel import densify, key_date_grid
 from civicast.operators.rolling import Frame, rolling_frames, trailing
 from civicast.operators.topk import top_per_key
+from civicast.plans.daily import daily_counts
 
 
 # Close times before this instant are placeholders, not real closings.
@@ -218,12 +219,13 @@ def approx_close_time_quantiles(clean: DataFrame, accuracy: int = 10_000) -> Dat
                                                       for i, n in enumerate(("p50_hours", "p90_hours", "p99_hours"))])
 
 
-def approx_daily_distinct_complaint_types(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact requests and a HyperLogLog++ estimate of distinct complaint slugs
-    per agency and UTC day."""
+def approx_daily_distinct_complaint_types(clean: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Exact requests and a HyperLogLog estimate of distinct complaint slugs per
+    agency and UTC day. Sketches of few slugs are small lists, and exact."""
     return _with_agency(clean).groupBy("agency_code", utc_date(F.col("created_date")).alias("asof_date")).agg(
         F.count(F.lit(1)).alias("requests"),
-        F.approx_count_distinct("complaint_type_normalized", rsd).cast("long").alias("approx_complaint_types"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("complaint_type_normalized", F.lit(log_buckets))), F.lit(0))
+        .cast("long").alias("approx_complaint_types"))
 
 
 def channel_weekly_share(requests: DataFrame) -> DataFrame:
@@ -259,13 +261,16 @@ def with_zip5(requests: DataFrame) -> DataFrame:
     return requests.withColumn("incident_zip5", zip5(F.col("incident_zip")))
 
 
-def zip_daily_metrics(requests: DataFrame, calendar: DataFrame) -> DataFrame:
+def zip_counts(requests: DataFrame) -> DataFrame:
+    """Requests per five-digit ZIP and UTC day."""
+    return with_zip5(requests).where(F.col("incident_zip5").isNotNull()).groupBy(
+        "incident_zip5", utc_date(F.col("created_date")).alias("asof_date")).agg(F.count(F.lit(1)).alias("requests"))
+
+
+def zip_daily_metrics(counts: DataFrame, calendar: DataFrame) -> DataFrame:
     """Gap-free daily series per five-digit ZIP with trailing weekly and
     four-week volumes and a four-week period-over-period ratio."""
-    rows = with_zip5(requests).where(F.col("incident_zip5").isNotNull())
-    counts = rows.groupBy("incident_zip5", utc_date(F.col("created_date")).alias("asof_date")).agg(
-        F.count(F.lit(1)).alias("requests"))
-    grid = key_date_grid(rows.select("incident_zip5").distinct(), calendar)
+    grid = key_date_grid(counts.select("incident_zip5").distinct(), calendar)
     panel = densify(grid, counts, ["incident_zip5", "asof_date"], {"requests": 0})
     frames = [trailing("requests_last_7day", "sum", 7), trailing("requests_last_28day", "sum", 28),
               trailing("avg_requests_last_28day", "mean", 28), Frame("avg_requests_prev_28day", "mean", -56, -28)]
@@ -292,24 +297,22 @@ def zip_monthly_requests_per_capita(requests: DataFrame, census: DataFrame, cale
     return out.select("zipcode", "month_date", "requests", "population", per_1000.alias("requests_per_1000"))
 
 
-def _daily_key_panel(clean: DataFrame, calendar: DataFrame, counts: list[DataFrame], fill: dict) -> DataFrame:
-    """Agencies x calendar days with several daily count tables left-joined."""
-    grid = key_date_grid(_with_agency(clean).select("agency_code").distinct(), calendar)
+def _daily_key_panel(requests: DataFrame, calendar: DataFrame, counts: list[DataFrame], fill: dict) -> DataFrame:
+    """Agencies of the stored request counts x calendar days with several daily count tables left-joined."""
+    grid = key_date_grid(_with_agency(requests).select("agency_code").distinct(), calendar)
     panel = grid
     for c in counts:
         panel = densify(panel, c, ["agency_code", "asof_date"], {k: v for k, v in fill.items() if k in c.columns})
     return panel
 
 
-def agency_daily_closures(clean: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per agency and calendar day: requests opened and closed (by the close
-    time's UTC day), trailing closure sums and net intake."""
-    rows = _with_agency(clean)
-    opened = rows.groupBy("agency_code", utc_date(F.col("created_date")).alias("asof_date")).agg(
-        F.count(F.lit(1)).alias("requests"))
-    closed = rows.where(F.col("closed_date").isNotNull()).groupBy(
+def agency_daily_closures(clean: DataFrame, requests: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per agency and calendar day: requests opened (from the stored counts) and
+    closed (by the close time's UTC day), trailing closure sums and net intake."""
+    opened = daily_counts(requests, ["agency_code"])
+    closed = _with_agency(clean).where(F.col("closed_date").isNotNull()).groupBy(
         "agency_code", utc_date(F.col("closed_date")).alias("asof_date")).agg(F.count(F.lit(1)).alias("closures"))
-    panel = _daily_key_panel(clean, calendar, [opened, closed], {"requests": 0, "closures": 0})
+    panel = _daily_key_panel(requests, calendar, [opened, closed], {"requests": 0, "closures": 0})
     frames = [trailing("closures_last_7day", "sum", 7), trailing("closures_last_28day", "sum", 28),
               trailing("avg_closures_last_28day", "mean", 28)]
     out = rolling_frames(panel, ["agency_code"], "asof_date", frames, value="closures")
@@ -318,13 +321,13 @@ def agency_daily_closures(clean: DataFrame, calendar: DataFrame) -> DataFrame:
                       (F.col("requests") - F.col("closures")).alias("net_opened"))
 
 
-def agency_daily_close_time_metrics(clean: DataFrame, calendar: DataFrame) -> DataFrame:
+def agency_daily_close_time_metrics(clean: DataFrame, requests: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per agency and calendar day, hours to close of the requests opened that
     day, and a 28-day trailing mean weighted by closed requests."""
     h = F.col("hours_to_close")
     stats = _with_agency(clean).groupBy("agency_code", utc_date(F.col("created_date")).alias("asof_date")).agg(
         F.count(h).alias("closed_requests"), F.coalesce(F.sum(h), F.lit(0)).cast("long").alias("total_hours"))
-    panel = _daily_key_panel(clean, calendar, [stats], {"closed_requests": 0, "total_hours": 0})
+    panel = _daily_key_panel(requests, calendar, [stats], {"closed_requests": 0, "total_hours": 0})
     frames = [trailing("__hours_28", "sum", 28, value="total_hours"),
               trailing("__closed_28", "sum", 28, value="closed_requests")]
     out = rolling_frames(panel, ["agency_code"], "asof_date", frames)
@@ -351,30 +354,35 @@ def time_to_close_curve(clean: DataFrame) -> DataFrame:
                         F.product(1 - F.col("closed_requests") / F.col("at_risk")).over(younger).alias("share_still_open"))
 
 
-def open_backlog_daily(clean: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Requests opened, closed and still open at the end of each day, per agency.
+def backlog_changes(clean: DataFrame) -> DataFrame:
+    """Requests opened, closed and never open per agency and day.
 
-    Rows are first merged per request id (versions and re-deliveries count
-    once), then each request adds +1 on its opening day and -1 on its closing
-    day; the backlog is the running sum of those changes over the agency's
-    days. A request closed before it opened is never open."""
+    Rows are first merged per request id: versions and re-deliveries count once.
+    A request closed before it opened is never open."""
     req = _with_agency(clean).groupBy("unique_key").agg(
         F.max("agency_code").alias("agency_code"),
         F.min("created_date").alias("opened"),
         F.max("closed_date").alias("closed"))
     valid_close = F.col("closed").isNotNull() & (F.col("closed") >= F.col("opened"))
     never_open = F.col("closed").isNotNull() & (F.col("closed") < F.col("opened"))
-    open_day = utc_date(F.col("opened"))
-    opened = req.groupBy("agency_code", open_day.alias("asof_date")).agg(
-        F.count(F.lit(1)).alias("opened_requests"),
-        F.count_if(never_open).alias("__never_open"))
-    closed = req.where(valid_close).groupBy("agency_code", utc_date(F.col("closed")).alias("asof_date")).agg(
-        F.count(F.lit(1)).alias("closed_requests"))
-    keys = req.select("agency_code").distinct()
-    grid = key_date_grid(keys, calendar)
-    panel = densify(grid, opened, ["agency_code", "asof_date"], {"opened_requests": 0, "__never_open": 0})
-    panel = densify(panel, closed, ["agency_code", "asof_date"], {"closed_requests": 0})
-    change = F.col("opened_requests") - F.col("closed_requests") - F.col("__never_open")
+    day = lambda column, opened, closed, never: F.struct(
+        utc_date(F.col(column)).alias("asof_date"), opened.alias("opened_requests"), closed.alias("closed_requests"),
+        never.alias("never_open"))
+    zero, one = F.lit(0), F.lit(1)
+    # A request counts on the day it opens and, in a second row, on the day it closes.
+    events = F.array(day("opened", one, zero, never_open.cast("int")),
+                     day("closed", zero, F.coalesce(valid_close, F.lit(False)).cast("int"), zero))
+    return req.select("agency_code", F.inline(events)).where("asof_date IS NOT NULL").groupBy("agency_code", "asof_date").agg(
+        *[F.sum(c).alias(c) for c in ("opened_requests", "closed_requests", "never_open")])
+
+
+def open_backlog_daily(changes: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Requests opened, closed and still open at the end of each day, per agency.
+
+    The backlog is the running sum of the stored `backlog_changes` over the agency's days."""
+    grid = key_date_grid(changes.select("agency_code").distinct(), calendar)
+    panel = densify(grid, changes, ["agency_code", "asof_date"], {"opened_requests": 0, "closed_requests": 0, "never_open": 0})
+    change = F.col("opened_requests") - F.col("closed_requests") - F.col("never_open")
     w = Window.partitionBy("agency_code").orderBy("asof_date").rowsBetween(Window.unboundedPreceding, 0)
     return panel.select("agency_code", "asof_date", "opened_requests", "closed_requests",
                         F.sum(change).over(w).cast("long").alias("open_at_end"))

@@ -3,11 +3,16 @@ actuals and same-weekday baselines, with error measures and summaries."""
 
 from __future__ import annotations
 
+from bisect import insort
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from civicast.functions.arith import safe_div
 from civicast.operators.topk import pick_greatest
+from civicast.sources.tables import schema_of
 
 PREDICTION_COLUMNS = [
     "agency_code", "asof_date", "predicted_requests_next_1day", "model_run_id", "model_name",
@@ -155,13 +160,20 @@ def forecast_intervals(report: DataFrame) -> DataFrame:
     """A 90% range around each next-day forecast, from the agency's earlier errors.
 
     The radius is the smallest earlier absolute error that at least 90% of them
-    do not exceed. A row collects one number per earlier day of its agency."""
-    earlier = (Window.partitionBy("agency_code").orderBy("asof_date")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    errors = report.select("agency_code", "asof_date", "predicted_requests_tomorrow", "requests_tomorrow",
-                           "abs_error_tomorrow", F.collect_list("abs_error_tomorrow").over(earlier).alias("errors"))
-    ranked = (errors.withColumn("past_errors", F.size("errors").cast("long"))
-              .withColumn("radius", F.get(F.array_sort("errors"), F.expr("int((9 * past_errors + 9) div 10 - 1)"))))
+    do not exceed. One task goes through the days of an agency and keeps its
+    errors sorted."""
+    def ranked(days: pa.Table) -> pa.Table:
+        days, seen, past, radius = days.sort_by("asof_date"), [], [], []
+        for error in days["abs_error_tomorrow"].to_pylist():
+            past.append(len(seen))
+            radius.append(seen[(9 * len(seen) + 9) // 10 - 1] if seen else None)
+            if error is not None:
+                insort(seen, error)
+        return days.append_column("past_errors", pa.array(past, pa.int64())).append_column("radius", pa.array(radius, pa.float64()))
+
+    errors = report.select("agency_code", "asof_date", "predicted_requests_tomorrow", "requests_tomorrow", "abs_error_tomorrow")
+    ranked = errors.groupBy("agency_code").applyInArrow(
+        ranked, StructType([*errors.schema.fields, *schema_of("past_errors bigint, radius double").fields]))
     forecast, radius = F.col("predicted_requests_tomorrow"), F.col("radius")
     return ranked.select("agency_code", "asof_date", "predicted_requests_tomorrow", "requests_tomorrow", "past_errors",
                          "radius", (forecast - radius).alias("lower_bound"), (forecast + radius).alias("upper_bound"),

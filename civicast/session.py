@@ -45,8 +45,8 @@ def build_session(master: str = "local[*]", app_name: str = "civicast",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Reads `spark.checkpoint.dir` from the session. Only when it is unset (a
-    local run or a test) does it make a fresh private folder and register it."""
+    Reads `spark.checkpoint.dir` from the session. When it is unset, a
+    local session gets a fresh private folder; on a cluster that is an error."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
@@ -54,6 +54,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster can reach")
     import tempfile
     local = tempfile.mkdtemp(prefix="civicast-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
