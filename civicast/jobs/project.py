@@ -43,11 +43,11 @@ def input_files(spark: SparkSession, path: str) -> dict[str, str]:
     fs = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     found = {}
     if fs.exists(place):
-        listed = fs.listFiles(place, True)
+        listed, folder = fs.listFiles(place, True), fs.makeQualified(place).toString()
         while listed.hasNext():
             status = listed.next()
             file = status.getPath().toString()
-            if not any(part[:1] in ("_", ".") for part in file[len(path):].split("/")):
+            if not any(part[:1] in ("_", ".") for part in file[len(folder):].split("/")):
                 found[file] = f"{file}|{status.getLen()}|{status.getModificationTime()}"
     return found
 
