@@ -6,7 +6,7 @@ so the fewest move. Then the shards whose content changes are written anew."""
 
 from __future__ import annotations
 
-from collections import deque
+from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,52 +16,39 @@ from civicast.llm.common import BUCKETS, settle, with_offsets
 
 # Documents are placed in this many classes of size.
 CLASSES = 3
+# Block moves up to this number are sent to every task; more of them are joined by a shuffle.
+BROADCAST_MOVES = 500_000
 
 
 def cheapest_transfers(sizes: list[int], capacities: list[int]) -> dict[tuple[int, int], int]:
     """Bytes sent from old shard i to new shard j, with the fewest bytes changing their shard.
 
-    Successive shortest paths over the old and new shards; a byte costs 1
-    unless i equals j. Capacities add up to at least the sizes."""
-    old, new = len(sizes), len(capacities)
-    flow: dict[tuple[int, int], int] = {}
-    supply, room = list(sizes), list(capacities)
-    while any(supply):
-        # Nodes: old shards, then new ones. Sent bytes can be taken back at their cost.
-        cost = [0 if n else None for n in supply] + [None] * new
-        came: list[int | None] = [None] * (old + new)
-        queue = deque(k for k in range(old) if supply[k])
-        while queue:
-            node = queue.popleft()
-            if node < old:
-                steps = [(old + j, int(node != j)) for j in range(new)]
-            else:
-                steps = [(i, -int(i != node - old)) for i in range(old) if flow.get((i, node - old))]
-            for to, price in steps:
-                if cost[to] is None or cost[node] + price < cost[to]:
-                    cost[to], came[to] = cost[node] + price, node
-                    queue.append(to)
-        last = min((j for j in range(new) if room[j]), key=lambda j: cost[old + j])
-        path = [old + last]
-        while came[path[-1]] is not None:
-            path.append(came[path[-1]])
-        path.reverse()
-        hops = list(zip(path, path[1:]))
-        amount = min(supply[path[0]], room[last], *(flow[b, a - old] for a, b in hops if a >= old))
-        for a, b in hops:
-            pair = (a, b - old) if a < old else (b, a - old)
-            flow[pair] = flow.get(pair, 0) + (amount if a < old else -amount)
-        supply[path[0]] -= amount
-        room[last] -= amount
-    return {pair: n for pair, n in flow.items() if n}
+    A byte costs 1 unless i equals j, so the cheapest flow first keeps what each
+    shard has room for. All other arcs cost the same: any flow from the surpluses
+    to the gaps is cheapest, and filling the gaps in turn uses fewer arcs than
+    there are old and new shards. Capacities add up to at least the sizes."""
+    stay = [min(pair) for pair in zip(sizes, capacities)]
+    flow = {(k, k): n for k, n in enumerate(stay) if n}
+    stay += [0] * (max(len(sizes), len(capacities)) - len(stay))
+    gaps = iter([(j, n - stay[j]) for j, n in enumerate(capacities) if n > stay[j]])
+    new, room = None, 0
+    for old, size in enumerate(sizes):
+        surplus = size - stay[old]
+        while surplus:
+            if not room:
+                new, room = next(gaps)
+            sent = min(surplus, room)
+            flow[old, new] = sent
+            surplus, room = surplus - sent, room - sent
+    return flow
 
 
 def rooms(held: list[int], more: int) -> list[int]:
     """What each shard takes of `more` bytes so that all end equally full, to a byte; fuller ones take none."""
-    open_ = sorted(held)
-    while sum(open_) + more < open_[-1] * len(open_):
-        open_.pop()
-    level = -(-(sum(open_) + more) // len(open_))
+    open_, total = sorted(held), sum(held) + more
+    while total < open_[-1] * len(open_):
+        total -= open_.pop()
+    level = -(-total // len(open_))
     return [max(0, level - n) for n in held]
 
 
@@ -102,11 +89,13 @@ def plan(documents: DataFrame, old_shard: Column, old_shards: int, shards: int,
     by_class = {(r.old, r["class"]): r.n for r in sized.groupBy("old", "class").agg(F.sum("size").alias("n")).collect()}
     placed, held, changed = [], [0] * shards, set()
     for size_class in range(CLASSES):
-        flow = cheapest_transfers(sizes, rooms(held, sum(sizes)))
+        sent = defaultdict(list)
+        for (old, new), n in sorted(cheapest_transfers(sizes, rooms(held, sum(sizes))).items()):
+            sent[old].append((new, n))
         ranges = []
         for old in range(old_shards):
             size, upto = by_class.get((old, size_class), 0), 0
-            for (_, new), n in sorted(pair for pair in flow.items() if pair[0][0] == old):
+            for new, n in sent[old]:
                 ranges.append((old, new, size * upto // sizes[old], size * (upto + n) // sizes[old]))
                 upto += n
             sizes[old] -= size
@@ -134,9 +123,10 @@ def assign(documents: DataFrame, moves: DataFrame, capacity: int, old_shard: Col
     rows = documents.select(F.struct("*").alias("row"), old_shard.alias("_old"), key.alias("_key"),
                             size_classes(stored_size(text), capacity).alias("_class"),
                             F.pmod(F.xxhash64(key), F.lit(BUCKETS)).alias("_bucket"))
-    # The moves have a row per block and cut: bounded by the number of shards, not by the documents.
+    # The moves have a row per block and cut: their number follows the shards, not the documents.
+    blocks = moves.select("old", "class", "bucket", "first_id", "last_id", "shard", F.col("slot").alias("first"))
     placed = rows.join(
-        F.broadcast(moves.select("old", "class", "bucket", "first_id", "last_id", "shard", F.col("slot").alias("first"))),
+        F.broadcast(blocks) if moves.count() <= BROADCAST_MOVES else blocks.hint("merge"),
         (F.col("_old") == F.col("old")) & (F.col("_class") == F.col("class")) & (F.col("_bucket") == F.col("bucket"))
         & F.col("_key").between(F.col("first_id"), F.col("last_id")))
     within = Window.partitionBy("shard", "first").orderBy("_key")

@@ -232,13 +232,24 @@ def test_flow_moves_the_fewest_bytes():
         assert stay == sum(map(min, sizes, capacities))
 
 
+def test_thousands_of_shards_are_planned_with_few_transfers():
+    draw = random.Random(9)
+    sizes = [draw.randrange(10 ** 12) for _ in range(3000)] + [10 ** 15]
+    capacities = resharding.rooms([0] * 5000, sum(sizes))
+    flow = resharding.cheapest_transfers(sizes, capacities)
+    assert sum(flow.values()) == sum(sizes) and len(flow) < len(sizes) + len(capacities)
+    assert sum(n for (i, j), n in flow.items() if i == j) == sum(map(min, sizes, capacities))
+
+
 def test_shards_are_filled_to_one_level():
     assert resharding.rooms([0, 0, 0], 10) == [4, 4, 4]
     assert resharding.rooms([9, 1, 3], 6) == [0, 4, 2]
     assert resharding.rooms([5, 5], 0) == [0, 0]
 
 
-def test_new_shards_hold_every_document_once(spark, tmp_path):
+@pytest.mark.parametrize("broadcast", [resharding.BROADCAST_MOVES, 0])
+def test_new_shards_hold_every_document_once(spark, tmp_path, monkeypatch, broadcast):
+    monkeypatch.setattr(resharding, "BROADCAST_MOVES", broadcast)
     docs = documents(spark, ODD + [prose(k, 100) for k in range(300)]).select("doc_id", "text", "source")
     old = F.when(F.col("source") == "a", 0).otherwise(1)
     moves, capacity, changed = resharding.plan(docs, old, 2, 4)
