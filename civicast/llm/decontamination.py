@@ -7,6 +7,7 @@ spans to remove."""
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicast.llm.fmindex import FMIndex
+from civicast.llm.fmindex import FMIndex, runs
 
 # Words are runs of digits, letters a-z (A-Z count as a-z) and anything beyond ASCII.
 _TO_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32
@@ -25,6 +26,8 @@ _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 SHARD_WORDS = 1 << 20
 # Benchmark characters searched for in one pass over the documents.
 PASS_CHARS = 20_000_000
+# Phrases looked up in an index at once.
+BLOCK_PHRASES = 1 << 17
 
 _END, _UNKNOWN = 0, 1
 _RESULT = ("doc_id long, n_words long, spans array<struct<first_word:int,last_word:int,start:int,end:int>>, "
@@ -38,20 +41,56 @@ def words_of(text: str | None) -> list[bytes]:
 class Phrases:
     """The distinct phrases of benchmark items and the items each belongs to.
 
-    A phrase is `window` consecutive words of an item, or all of a shorter item."""
+    A phrase is `window` consecutive words of an item, or all of a shorter item.
+    Phrases are numbered by length and known by their first place in `words`, so
+    that memory follows the words of the benchmark, not the words of all phrases."""
 
     def __init__(self, items: list[tuple[int, str]], window: int):
         self.symbols: dict[bytes, int] = {}
-        owners: dict[tuple[int, ...], set[int]] = {}
-        for item, text in items:
-            words = [self.symbols.setdefault(w, len(self.symbols) + 2) for w in words_of(text)]
-            for start in range(max(1, len(words) - window + 1) if words else 0):
-                owners.setdefault(tuple(words[start:start + window]), set()).add(item)
-        by_length: dict[int, list[tuple[int, ...]]] = {}
-        for phrase in owners:
-            by_length.setdefault(len(phrase), []).append(phrase)
-        self.by_length = [(np.array(phrases), [owners[p] for p in phrases]) for phrases in by_length.values()]
-        self.shortest = min(by_length, default=window)
+        texts = [np.array([self.symbols.setdefault(w, len(self.symbols) + 2) for w in words_of(text)], np.int32)
+                 for _, text in items]
+        self.words = np.concatenate([*texts, np.zeros(0, np.int32)])
+        sizes = np.array([len(t) for t in texts], np.int64)
+        begins = np.cumsum(sizes) - sizes
+        lengths = np.minimum(sizes, window)
+        self.lengths = [n for n in np.unique(lengths).tolist() if n]
+        self.shortest = min(self.lengths, default=window)
+        self.starts, owners, counts = [], [], []
+        for length in self.lengths:
+            own = np.flatnonzero(lengths == length)
+            places = sizes[own] - length + 1
+            start, item = runs(begins[own], places), np.repeat(own, places)
+            phrase = self._numbered(start, length)
+            order = np.lexsort((item, phrase))
+            start, item, phrase = start[order], item[order], phrase[order]
+            first = np.diff(phrase, prepend=-1) > 0
+            once = first | (np.diff(item, prepend=-1) != 0)
+            self.starts.append(start[first])
+            owners.append(item[once])
+            counts.append(np.bincount(phrase[once]))
+        self.items = np.array([item for item, _ in items], np.int64)
+        self.owners = np.concatenate([*owners, np.zeros(0, np.int64)]).astype(np.int32)
+        self.owned_from = np.cumsum(np.concatenate([[0], *counts]))
+
+    def _numbered(self, start: np.ndarray, length: int) -> np.ndarray:
+        """Equal numbers, from 0 without gaps, for equal phrases; a phrase grows word by word."""
+        number = np.zeros(len(start), np.int64)
+        for k in range(length):
+            number = np.unique(number * (len(self.symbols) + 2) + self.words[start + k], return_inverse=True)[1]
+        return number
+
+    def blocks(self) -> Iterator[tuple[int, np.ndarray]]:
+        """All phrases as matrices of bounded size, each with the number of its first phrase."""
+        number = 0
+        for length, starts in zip(self.lengths, self.starts):
+            for k in range(0, len(starts), BLOCK_PHRASES):
+                yield number + k, self.words[starts[k:k + BLOCK_PHRASES, None] + np.arange(length)]
+            number += len(starts)
+
+    def items_of(self, phrases: np.ndarray) -> list[int]:
+        """The sorted ids of the items that any of these phrases belongs to."""
+        begin = self.owned_from[phrases]
+        return np.unique(self.items[self.owners[runs(begin, self.owned_from[phrases + 1] - begin)]]).tolist()
 
 
 def find_in_shard(texts: list[str], phrases: Phrases) -> list[tuple[int, list[dict], list[int]]]:
@@ -74,27 +113,29 @@ def find_in_shard(texts: list[str], phrases: Phrases) -> list[tuple[int, list[di
     places = np.flatnonzero(np.concatenate([[True], (whole[1:] != _UNKNOWN) | (whole[:-1] != _UNKNOWN)]))
     begins = np.concatenate([[0], np.cumsum(np.array(lengths, np.int64) + 1)])
     edges = np.zeros(len(whole) + 1, np.int64)
-    items: list[set[int]] = [set() for _ in texts]
+    found = [np.zeros((2, 0), np.int64)]  # texts and the phrases in them
     index = FMIndex(whole[places])
-    for rows, owners in phrases.by_length:
+    for number, rows in phrases.blocks():
         phrase, start = index.search(rows)
         start = places[start]
         np.add.at(edges, start, 1)
         np.add.at(edges, start + rows.shape[1], -1)
-        found = np.unique(np.stack([np.searchsorted(begins, start, "right") - 1, phrase]), axis=1)
-        for text, which in found.T.tolist():
-            items[text] |= owners[which]
+        found.append(np.unique(np.stack([np.searchsorted(begins, start, "right") - 1, phrase + number]), axis=1))
+    within, phrase = np.concatenate(found, axis=1)
+    order = np.argsort(within, kind="stable")
+    phrase, bounds = phrase[order], np.searchsorted(within[order], np.arange(len(texts) + 1))
     covered = np.concatenate([[0], (np.cumsum(edges) > 0).astype(np.int8), [0]])
     firsts, ends = np.flatnonzero(np.diff(covered) == 1), np.flatnonzero(np.diff(covered) == -1)
     results = []
     for k, text in enumerate(texts):
-        spans = []
-        if items[k]:
+        spans, items = [], []
+        if bounds[k] < bounds[k + 1]:
+            items = phrases.items_of(phrase[bounds[k]:bounds[k + 1]])
             at = [m.span() for m in _WORD.finditer(text)]
             a, b = np.searchsorted(firsts, begins[k:k + 2])
             for first, end in zip((firsts[a:b] - begins[k]).tolist(), (ends[a:b] - begins[k]).tolist()):
                 spans.append({"first_word": first, "last_word": end - 1, "start": at[first][0], "end": at[end - 1][1]})
-        results.append((lengths[k], spans, sorted(items[k])))
+        results.append((lengths[k], spans, items))
     return results
 
 

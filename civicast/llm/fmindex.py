@@ -8,6 +8,11 @@ import numpy as np
 SAMPLE = 16
 
 
+def runs(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers start, start + 1, ... of each run, one run after the other."""
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Starts of the suffixes in sorted order, by prefix doubling; only ties are sorted again.
 
@@ -80,8 +85,7 @@ class FMIndex:
             some = high > low
             alive, low, high = alive[some], low[some], high[some]
         counts = high - low
-        rows = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        return np.repeat(alive, counts), self._locate(rows)
+        return np.repeat(alive, counts), self._locate(runs(low, counts))
 
     def _locate(self, rows: np.ndarray) -> np.ndarray:
         """Where in the text the suffixes of these rows start: walk back to the nearest sample."""

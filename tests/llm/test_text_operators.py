@@ -139,6 +139,22 @@ def test_index_finds_every_occurrence():
     assert found == [(k, i) for k, p in enumerate(phrases) for i in range(len(text) - 3) if (text[i:i + 4] == p).all()]
 
 
+def test_phrases_match_brute_force(monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_PHRASES", 7)
+    draw = random.Random(7)
+    items = [(k * 10 ** 10, " ".join(draw.choices("abc", k=draw.randrange(12)))) for k in range(60)]
+    phrases = decontamination.Phrases(items, 4)
+    word = {n: w.decode() for w, n in phrases.symbols.items()}
+    got = {tuple(word[s] for s in row): phrases.items_of(np.array([first + k]))
+           for first, rows in phrases.blocks() for k, row in enumerate(rows.tolist())}
+    wanted = {}
+    for item, text in items:
+        words = text.split()
+        for k in range(max(1, len(words) - 3) if words else 0):
+            wanted.setdefault(tuple(words[k:k + 4]), set()).add(item)
+    assert got == {phrase: sorted(own) for phrase, own in wanted.items()}
+
+
 def test_passages_are_cut_out(spark, monkeypatch):
     item, short = prose(77, 25), "Quite short item"
     texts = ODD + [f"Before. {item.upper()}! After", f"A quite, short ITEM. {prose(78, 30)}", item[:40]]
