@@ -51,16 +51,23 @@ def complaint_slug_catalog(clean: DataFrame) -> DataFrame:
     )
 
 
-def _row_groups(requests: DataFrame) -> DataFrame:
-    """Distinct rows over all columns (NULLs equal) with their multiplicity `__n`."""
-    return requests.groupBy(*requests.columns).agg(F.count(F.lit(1)).alias("__n"))
+def _row_groups(requests: DataFrame, **carried: Column) -> DataFrame:
+    """Distinct rows over all columns (NULLs equal): id, multiplicity `__n` and the aggregates `carried`.
+
+    Within an id, rows are told apart by 128 bits hashed from all columns, so
+    that the shuffle moves a few numbers for each row and not its texts. The
+    NULL flags are hashed as well, as a hash passes over NULL values."""
+    values = [part for c in requests.columns for part in (F.col(c), F.col(c).isNull())]
+    digests = [F.xxhash64(F.lit(seed), *values).alias(f"__digest{seed}") for seed in (1, 2)]
+    return requests.groupBy("unique_key", *digests).agg(
+        F.count(F.lit(1)).alias("__n"), *[c.alias(name) for name, c in carried.items()])
 
 
 def request_quality_report(requests: DataFrame) -> DataFrame:
     """One row of data quality counts over all request rows.
 
-    Distinct rows come from one grouping over all columns; every other count
-    is carried through it as a weighted sum, so the table is read once."""
+    Every other count is carried through the grouping into distinct rows, so
+    the table is read once."""
     n = F.col("__n")
     checks: dict[str, Column] = {
         "null_unique_key": F.col("unique_key").isNull(),
@@ -74,8 +81,7 @@ def request_quality_report(requests: DataFrame) -> DataFrame:
                            | (F.col("closed_date").isNotNull()
                               & ~F.coalesce(F.col("status") == "Closed", F.lit(False))),
     }
-    groups = _row_groups(requests).select(
-        "unique_key", n, *[F.when(c, n).otherwise(0).alias(k) for k, c in checks.items()])
+    groups = _row_groups(requests, **{k: F.count_if(c) for k, c in checks.items()})
     per_key = groups.groupBy("unique_key").agg(
         F.sum(n).alias("__rows"), F.count(F.lit(1)).alias("__distinct"),
         *[F.sum(k).alias(k) for k in checks])
@@ -93,13 +99,14 @@ def duplicate_request_keys(requests: DataFrame) -> DataFrame:
     """Request ids held by two or more rows, telling exact re-deliveries
     (one distinct row) from later versions."""
     n = F.col("__n")
-    groups = _row_groups(requests).where(F.col("unique_key").isNotNull())
+    groups = _row_groups(requests.where(F.col("unique_key").isNotNull()), created=F.min("created_date"),
+                         closed=F.count("closed_date"))
     return (groups.groupBy("unique_key").agg(
                 F.sum(n).cast("long").alias("rows"),
                 F.count(F.lit(1)).alias("distinct_rows"),
-                F.min("created_date").alias("first_created"),
-                F.max("created_date").alias("last_created"),
-                F.sum(F.when(F.col("closed_date").isNotNull(), n).otherwise(0)).cast("long").alias("closed_rows"))
+                F.min("created").alias("first_created"),
+                F.max("created").alias("last_created"),
+                F.sum("closed").cast("long").alias("closed_rows"))
             .where(F.col("rows") >= 2)
             .select("unique_key", "rows", "distinct_rows", (F.col("distinct_rows") == 1).alias("exact_copies"),
                     "first_created", "last_created", "closed_rows"))

@@ -5,6 +5,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from civicast.plans.analytics import duplicate_request_keys, request_quality_report
 from civicast.plans.calendar import calendar_holiday_days
 from civicast.plans.daily import agency_daily_metrics, complaint_type_daily_metrics, request_counts
 from civicast.plans.rollups import citywide_weekly_metrics
@@ -147,3 +148,19 @@ def test_hours_count_elapsed_time_in_any_zone(spark):
     assert tuple(hours) == (48, -48)
     typed = spark.createDataFrame([("\t10001\n",), ("10001-1234 ",), ("10001x",)], "z string")
     assert [r[0] for r in typed.select(zip5(F.col("z"))).collect()] == ["10001", "10001", None]
+
+
+def test_repeated_rows_are_told_from_later_versions(spark):
+    """Values that only change their column, or stand where another row has NULL, make a different row."""
+    at, later = ts(2020, 1, 1), ts(2020, 1, 2)
+    rows = ([(1, at, None, "DOT", None), (1, at, None, None, "DOT")] + 3 * [(2, at, later, None, "")] + [(3, at, at, "a", "b")]
+            + [(4, at, later, "a", "b"), (4, later, at, "a", "b"), (4, later, at, "b", "a")]
+            + 2 * [(None, at, None, None, None)] + [(None, at, None, "", None)])
+    requests = req(spark, rows)
+    found = {r.unique_key: tuple(r)[1:] for r in duplicate_request_keys(requests).collect()}
+    assert {k: v[:3] for k, v in found.items()} == {1: (2, 2, False), 2: (3, 1, True), 4: (3, 3, False)}
+    assert {k: v[5] for k, v in found.items()} == {1: 0, 2: 3, 4: 3}
+    report = request_quality_report(requests).first()
+    assert (report.rows, report.repeated_rows, report.repeated_keys) == (len(rows), len(rows) - len(set(rows)), 3)
+    assert (report.null_unique_key, report.blank_complaint_type, report.closed_before_created) == (3, 3, 2)
+    assert set(request_quality_report(requests.limit(0)).first()) == {0}
