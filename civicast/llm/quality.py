@@ -97,7 +97,8 @@ def fit(documents: DataFrame, labels: DataFrame, most: int = 4000) -> QualityMod
     """Fit on whole texts of about `most` labelled documents (doc_id, quality of 0 or 1).
 
     They are drawn by a hash of their id. A quarter of them is kept for the
-    calibration. Without labels of both kinds every document is good."""
+    calibration. An id labelled more than once counts once for each label. Without
+    labels of both kinds every document is good."""
     known = (documents.select("doc_id", "text").dropna()
              .join(labels.select("doc_id", F.col("quality").cast("double").alias("label")).dropna(), "doc_id"))
     n = labels.count()
