@@ -143,6 +143,18 @@ def test_many_agencies_train(spark):
     assert lifecycle.boost_params(AGENCY_NEXT_DAY, categories=301).max_bins == 301
 
 
+def test_few_rows_are_fitted_in_few_tasks(spark):
+    shuffled = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        size = lifecycle.ROWS_PER_TASK
+        assert [lifecycle.fit_partitions(spark.range(n)) for n in (0, size, size + 1, 3 * size)] == [1, 1, 2, 3]
+        spark.conf.set("spark.sql.shuffle.partitions", "2")
+        assert lifecycle.fit_partitions(spark.range(3 * size)) == 2
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", shuffled)
+
+
 def test_leaves_are_held_back_by_both_terms():
     # Five rows with residuals that sum up to 8: (8 - 2) / (5 + 1).
     assert boosting.leaf_value(8.0, 5, l1=2.0, l2=1.0) == 1.0 == -boosting.leaf_value(-8.0, 5, l1=2.0, l2=1.0)
