@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 import random
+import threading
+from dataclasses import replace
 
 import pytest
 from pyspark.ml.feature import VectorIndexer
@@ -216,3 +218,15 @@ def test_tuning_leaves_the_production_model(spark, small_dir):
     assert sum(r.is_best for r in rows) == 1 and rows[1].mean_squared_error >= rows[0].mean_squared_error
     after = log()
     assert before.items() <= after.items() and len(after) >= len(before) + 2
+
+
+def test_all_settings_are_fitted_side_by_side(spark, small_dir, monkeypatch):
+    together, fit = threading.Barrier(len(models.TUNED_SETTINGS)), lifecycle.fit
+
+    def short_fit(frame, spec):
+        together.wait(timeout=60)
+        return fit(frame, replace(spec, parameters={**spec.parameters, "max_iterations": 1}))
+
+    monkeypatch.setattr(lifecycle, "fit", short_fit)
+    rows = models.tune_next_day_model(spark, small_dir).collect()
+    assert len(rows) == len(models.TUNED_SETTINGS) and sum(r.is_best for r in rows) == 1
