@@ -157,6 +157,25 @@ def test_few_rows_are_fitted_in_few_tasks(spark):
         spark.conf.set("spark.sql.shuffle.partitions", shuffled)
 
 
+def test_tree_tasks_do_not_grow_with_the_shuffle_partitions(spark):
+    # Every task of every tree level reports to the driver.
+    frame = spark.range(400).selectExpr("'A' AS agency_code", "date_add(DATE'2020-01-01', int(id)) AS asof_date",
+                                        "id % 7 AS requests_next_1day", "id % 5 AS requests", "id >= 320 AS is_holdout")
+    context, group = spark.sparkContext, "few tree tasks"
+    shuffled = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    context.setJobGroup(group, group)
+    try:
+        lifecycle.fit(frame, replace(AGENCY_NEXT_DAY, parameters={**AGENCY_NEXT_DAY.parameters, "max_iterations": 1}))
+        tracker = context.statusTracker()
+        stages = [tracker.getStageInfo(k) for job in tracker.getJobIdsForGroup(group) for k in tracker.getJobInfo(job).stageIds]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.shuffle.partitions", shuffled)
+    tasks = [s.numTasks for s in stages if s and "RandomForest" in s.name]
+    assert tasks and max(tasks) == 1
+
+
 def test_leaves_are_held_back_by_both_terms():
     # Five rows with residuals that sum up to 8: (8 - 2) / (5 + 1).
     assert boosting.leaf_value(8.0, 5, l1=2.0, l2=1.0) == 1.0 == -boosting.leaf_value(-8.0, 5, l1=2.0, l2=1.0)
