@@ -150,7 +150,7 @@ def test_few_rows_are_fitted_in_few_tasks(spark):
     spark.conf.set("spark.sql.shuffle.partitions", "200")
     try:
         size = lifecycle.ROWS_PER_TASK
-        assert [lifecycle.fit_partitions(spark.range(n)) for n in (0, size, size + 1, 3 * size)] == [1, 1, 2, 3]
+        assert [lifecycle.fit_partitions(spark.range(n)) for n in (0, size, 8 * size, 8 * size + 1)] == [8, 8, 8, 9]
         spark.conf.set("spark.sql.shuffle.partitions", "2")
         assert lifecycle.fit_partitions(spark.range(3 * size)) == 2
     finally:
@@ -173,7 +173,7 @@ def test_tree_tasks_do_not_grow_with_the_shuffle_partitions(spark):
         context.setLocalProperty("spark.jobGroup.id", None)
         spark.conf.set("spark.sql.shuffle.partitions", shuffled)
     tasks = [s.numTasks for s in stages if s and "RandomForest" in s.name]
-    assert tasks and max(tasks) == 1
+    assert tasks and max(tasks) == lifecycle.LEAST_TASKS
 
 
 def test_leaves_are_held_back_by_both_terms():
